@@ -14,7 +14,7 @@ _INT = "decimal(38,0)"
 
 
 def int_div(a: Column, b: Column) -> Column:
-    """Floor of ``a / b`` for a >= 0 and b > 0, computed exactly."""
+    """Floor of ``a / b`` for any integer ``a`` and ``b > 0``, computed exactly."""
     a = a.cast(_INT)
     b = b.cast(_INT)
     return ((a - F.pmod(a, b)) / b).cast(_INT)

@@ -144,3 +144,104 @@ def kpi_by_saved_filter(spark: SparkSession, events: DataFrame, filters: DataFra
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+# DuckDB statements stating what the panels above return for the default filter set (no restriction), and
+# the saved-filter KPIs; tests compare them with the panels.
+
+_UTC_DATE = "CAST(timezone('UTC', event_timestamp) AS DATE)"
+
+FACET_VALUES_SQL = """
+SELECT DISTINCT facet, value FROM (
+    SELECT 'source_system' AS facet, source_system AS value FROM payment_events
+    UNION ALL SELECT 'payment_type', payment_type FROM payment_events
+    UNION ALL SELECT 'status', status FROM payment_events
+    UNION ALL SELECT 'currency', currency FROM payment_events
+) WHERE value IS NOT NULL
+ORDER BY facet, value
+"""
+
+FILTER_BOUNDS_SQL = """
+SELECT CAST(timezone('UTC', MIN(event_timestamp)) AS DATE) AS min_date,
+       CAST(timezone('UTC', MAX(event_timestamp)) AS DATE) AS max_date,
+       CAST(MIN(amount) AS DOUBLE) AS min_amt, CAST(MAX(amount) AS DOUBLE) AS max_amt
+FROM payment_events
+"""
+
+FILTER_COVERAGE_SQL = """
+SELECT COUNT(*) AS filtered_events, COUNT(*) AS all_events FROM payment_events
+"""
+
+KPI_SUMMARY_SQL = """
+SELECT COUNT(*) AS total_events, CAST(COUNT_IF(status = 'completed') AS BIGINT) AS completed,
+       CAST(COUNT_IF(status = 'failed') AS BIGINT) AS failed, CAST(COUNT_IF(status = 'pending') AS BIGINT) AS pending,
+       CAST(COALESCE(SUM(amount), 0) AS DOUBLE) AS total_volume
+FROM payment_events
+"""
+
+VOLUME_BY_TYPE_SQL = """
+SELECT payment_type, CAST(SUM(amount) AS DOUBLE) AS total_amount
+FROM payment_events
+GROUP BY payment_type
+ORDER BY SUM(amount), payment_type
+"""
+
+DAILY_COUNTS_SQL = f"""
+SELECT {_UTC_DATE} AS event_date, COUNT(*) AS txn_count
+FROM payment_events
+GROUP BY 1
+ORDER BY event_date
+"""
+
+STATUS_DISTRIBUTION_SQL = """
+SELECT status, COUNT(*) AS txn_count
+FROM payment_events
+GROUP BY status
+ORDER BY txn_count DESC, status
+"""
+
+FAILURE_RATE_FILTERED_SQL = """
+WITH c AS (
+    SELECT source_system, COUNT(*) AS total, CAST(COUNT_IF(status = 'failed') AS BIGINT) AS failed
+    FROM payment_events GROUP BY source_system
+)
+SELECT source_system,
+       CAST((failed * 1000) // total
+            + CASE WHEN 2 * ((failed * 1000) % total) > total THEN 1
+                   WHEN 2 * ((failed * 1000) % total) = total AND ((failed * 1000) // total) % 2 = 1 THEN 1
+                   ELSE 0 END AS DOUBLE) / 10 AS failure_rate_pct
+FROM c
+ORDER BY source_system
+"""
+
+TOP_CROSS_PRODUCT_CUSTOMERS_SQL = """
+SELECT customer_id, COUNT(DISTINCT payment_type) AS products, COUNT(event_id) AS txns,
+       CAST(SUM(amount) AS DOUBLE) AS total_spend
+FROM payment_events
+WHERE status = 'completed'
+GROUP BY customer_id
+HAVING COUNT(DISTINCT payment_type) > 1
+ORDER BY SUM(amount) DESC, customer_id
+LIMIT 15
+"""
+
+KPI_BY_SAVED_FILTER_SQL = f"""
+SELECT f.filter_id,
+       COUNT(e.event_id) AS total_events,
+       CAST(COUNT_IF(e.status = 'completed') AS BIGINT) AS completed,
+       CAST(COUNT_IF(e.status = 'failed') AS BIGINT) AS failed,
+       CAST(COUNT_IF(e.status = 'pending') AS BIGINT) AS pending,
+       CAST(COALESCE(SUM(e.amount), 0) AS DOUBLE) AS total_volume
+FROM saved_filters f
+LEFT JOIN payment_events e ON
+    (f.source_systems IS NULL OR list_contains(f.source_systems, e.source_system))
+    AND (f.payment_types IS NULL OR list_contains(f.payment_types, e.payment_type))
+    AND (f.statuses IS NULL OR list_contains(f.statuses, e.status))
+    AND (f.currencies IS NULL OR list_contains(f.currencies, e.currency))
+    AND ((f.date_from IS NULL AND f.date_to IS NULL)
+         OR CAST(timezone('UTC', e.event_timestamp) AS DATE)
+            BETWEEN COALESCE(f.date_from, f.date_to) AND COALESCE(f.date_to, f.date_from))
+    AND (f.amount_min IS NULL OR CAST(e.amount AS DOUBLE) >= f.amount_min)
+    AND (f.amount_max IS NULL OR CAST(e.amount AS DOUBLE) <= f.amount_max)
+GROUP BY f.filter_id
+"""

@@ -221,3 +221,119 @@ NAMED_REPORTS = {
     "currency_breakdown": currency_breakdown,
     "cross_product_customers": cross_product_customers,
 }
+
+
+# DuckDB statements over the same tables that state what the reports above return; tests compare them.
+# Dates are UTC dates; exact decimal sums become doubles last; rounding uses integer arithmetic.
+
+DAILY_VOLUME_SQL = """
+SELECT CAST(timezone('UTC', event_timestamp) AS DATE) AS payment_date, payment_type, currency,
+       COUNT(*) AS txn_count, CAST(SUM(amount) AS DOUBLE) AS total_amount
+FROM payment_events
+GROUP BY 1, 2, 3
+ORDER BY payment_date, payment_type, currency
+"""
+
+FAILURE_RATE_BY_SOURCE_SQL = """
+SELECT source_system, COUNT(*) AS total, CAST(COUNT_IF(status = 'failed') AS BIGINT) AS failed,
+       CAST((COUNT_IF(status = 'failed') * 20000 + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS failure_rate_pct
+FROM payment_events
+GROUP BY source_system
+ORDER BY failure_rate_pct DESC, source_system
+"""
+
+FAILURE_RATE_DAILY_BY_SOURCE_SQL = """
+SELECT CAST(timezone('UTC', event_timestamp) AS DATE) AS event_date, source_system, COUNT(*) AS total,
+       CAST(COUNT_IF(status = 'failed') AS BIGINT) AS failed,
+       CAST((COUNT_IF(status = 'failed') * 20000 + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS failure_rate_pct
+FROM payment_events
+GROUP BY 1, 2
+ORDER BY event_date, source_system
+"""
+
+TOP_COUNTERPARTIES_SQL = """
+SELECT COALESCE(counterparty_name, counterparty_id) AS counterparty, payment_type, COUNT(*) AS txn_count,
+       CAST(SUM(amount) AS DOUBLE) AS total_amount
+FROM payment_events
+WHERE counterparty_name IS NOT NULL OR counterparty_id IS NOT NULL
+GROUP BY 1, 2
+ORDER BY SUM(amount) DESC, counterparty, payment_type
+LIMIT 10
+"""
+
+COUNTERPARTY_ACTIVITY_SQL = """
+SELECT COALESCE(counterparty_name, counterparty_id) AS counterparty, payment_type, COUNT(*) AS txn_count,
+       COUNT(DISTINCT customer_id) AS customers, CAST(SUM(amount) AS DOUBLE) AS total_amount,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'completed'), 0) AS DOUBLE) AS completed_amount,
+       CAST(timezone('UTC', MIN(event_timestamp)) AS DATE) AS first_date,
+       CAST(timezone('UTC', MAX(event_timestamp)) AS DATE) AS last_date
+FROM payment_events
+WHERE counterparty_name IS NOT NULL OR counterparty_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CURRENCY_BREAKDOWN_SQL = """
+SELECT currency, COUNT(*) AS txn_count, CAST(SUM(amount) AS DOUBLE) AS total_amount,
+       CAST(SUM(amount) AS DOUBLE) / COUNT(*) AS avg_amount,
+       CAST(MIN(amount) AS DOUBLE) AS min_amount, CAST(MAX(amount) AS DOUBLE) AS max_amount
+FROM payment_events
+GROUP BY currency
+ORDER BY SUM(amount) DESC, currency
+"""
+
+CROSS_PRODUCT_CUSTOMERS_SQL = """
+SELECT customer_id, COUNT(DISTINCT payment_type) AS product_count, COUNT(*) AS total_txns,
+       CAST(SUM(amount) AS DOUBLE) AS total_spend
+FROM payment_events
+WHERE status = 'completed'
+GROUP BY customer_id
+HAVING COUNT(DISTINCT payment_type) >= 2
+ORDER BY SUM(amount) DESC, customer_id
+"""
+
+AVG_AMOUNT_BY_TYPE_SQL = """
+SELECT payment_type, COUNT(*) AS cnt,
+       CAST((CAST(SUM(amount) * 10000 AS HUGEINT) * 200 + COUNT(*) * 10000) // (COUNT(*) * 20000) AS DOUBLE) / 100
+           AS avg_amt
+FROM payment_events
+GROUP BY payment_type
+ORDER BY cnt DESC, payment_type
+"""
+
+VOLUME_BY_METHOD_SQL = """
+SELECT payment_type, payment_method, COUNT(*) AS txn_count, CAST(COUNT_IF(status = 'failed') AS BIGINT) AS failed,
+       CAST(SUM(amount) AS DOUBLE) AS total_amount
+FROM payment_events
+GROUP BY 1, 2
+"""
+
+MCC_SPEND_BREAKDOWN_SQL = """
+SELECT metadata['mcc_code'] AS mcc_code, currency, COUNT(*) AS txn_count,
+       CAST(COUNT_IF(status = 'completed') AS BIGINT) AS completed_txns,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'completed'), 0) AS DOUBLE) AS completed_amount
+FROM payment_events
+WHERE payment_type = 'card_transaction'
+GROUP BY 1, 2
+"""
+
+TRANSFER_PAIR_VOLUME_SQL = """
+SELECT customer_id AS sender, counterparty_id AS receiver, currency, COUNT(*) AS txn_count,
+       CAST(SUM(amount) AS DOUBLE) AS total_amount, MIN(event_timestamp) AS first_at, MAX(event_timestamp) AS last_at
+FROM payment_events
+WHERE payment_type = 'transfer' AND status = 'completed'
+GROUP BY 1, 2, 3
+"""
+
+CUSTOMER_360_SQL = """
+SELECT customer_id, COUNT(*) AS txn_count, CAST(COUNT_IF(status = 'completed') AS BIGINT) AS completed_txns,
+       COUNT(DISTINCT payment_type) FILTER (WHERE status = 'completed') AS product_count,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'completed' AND payment_type = 'card_transaction'), 0)
+            AS DOUBLE) AS card_spend,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'completed' AND payment_type = 'transfer'), 0)
+            AS DOUBLE) AS transfer_spend,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'completed' AND payment_type = 'bill_payment'), 0)
+            AS DOUBLE) AS bill_spend,
+       MIN(event_timestamp) AS first_event_at, MAX(event_timestamp) AS last_event_at
+FROM payment_events
+GROUP BY customer_id
+"""
