@@ -78,11 +78,13 @@ def parse_amount(text: Column) -> ParsedAmount:
     shift = exponent - F.length(frac_part) + trailing_zeros
     scale_needed = F.greatest(F.lit(0), -shift)
     integer_digits = F.greatest(F.lit(0), F.length(significant) + shift)
-    fits = (scale_needed <= AMOUNT_SCALE) & (integer_digits <= AMOUNT_INTEGER_DIGITS)
+    # greatest() skips nulls, so an exponent out of range must be ruled out explicitly.
+    fits = exponent.isNotNull() & (scale_needed <= AMOUNT_SCALE) & (integer_digits <= AMOUNT_INTEGER_DIGITS)
     exact = is_zero | F.coalesce(fits, F.lit(False))
     negative = is_numeral & (sign == "-") & ~is_zero
     inexact = is_numeral & ~exact
-    value = F.when(is_numeral & exact & ~negative, text.try_cast(AMOUNT_TYPE))
+    value = F.when(is_numeral & exact & ~negative,
+                   F.when(is_zero, F.lit(0).cast(AMOUNT_TYPE)).otherwise(text.try_cast(AMOUNT_TYPE)))
     return ParsedAmount(value=value, not_numeral=~is_numeral, negative=negative, inexact=inexact)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rounding import percent_half_even
-from .filters import FACET_COLUMNS, NO_FILTER, FilterSet, filter_events, predicate, with_view_columns
+from .filters import FACET_COLUMNS, NO_FILTER, FilterSet, filter_events, passes, with_view_columns
 from .reports import is_completed, is_failed, is_pending, top_cross_product_customers
 
 DEFAULT_PREVIEW_COLUMNS = ("event_id", "source_system", "customer_id", "amt", "currency", "status",
@@ -41,7 +41,7 @@ def filter_bounds(events: DataFrame) -> DataFrame:
 
 def filter_coverage(events: DataFrame, fs: FilterSet = NO_FILTER) -> DataFrame:
     """Rows passing ``fs`` against all rows, in one scan."""
-    return events.agg(F.count_if(predicate(fs)).alias("filtered_events"), F.count(F.lit(1)).alias("all_events"))
+    return events.agg(F.count_if(passes(fs)).alias("filtered_events"), F.count(F.lit(1)).alias("all_events"))
 
 
 def kpi_summary(events: DataFrame, fs: FilterSet = NO_FILTER) -> DataFrame:
@@ -123,7 +123,7 @@ def kpi_by_saved_filter(spark: SparkSession, events: DataFrame, filters: DataFra
         chunk = rows[start:start + FILTERS_PER_PASS]
         aggs = []
         for i, row in enumerate(chunk):
-            p = predicate(FilterSet.from_mapping(row))
+            p = passes(FilterSet.from_mapping(row))
             aggs += [
                 F.count_if(p).alias(f"t{i}"),
                 F.count_if(p & is_completed()).alias(f"c{i}"),
@@ -228,9 +228,9 @@ LIMIT 15
 KPI_BY_SAVED_FILTER_SQL = f"""
 SELECT f.filter_id,
        COUNT(e.event_id) AS total_events,
-       CAST(COUNT_IF(e.status = 'completed') AS BIGINT) AS completed,
-       CAST(COUNT_IF(e.status = 'failed') AS BIGINT) AS failed,
-       CAST(COUNT_IF(e.status = 'pending') AS BIGINT) AS pending,
+       CAST(COALESCE(COUNT_IF(e.status = 'completed'), 0) AS BIGINT) AS completed,
+       CAST(COALESCE(COUNT_IF(e.status = 'failed'), 0) AS BIGINT) AS failed,
+       CAST(COALESCE(COUNT_IF(e.status = 'pending'), 0) AS BIGINT) AS pending,
        CAST(COALESCE(SUM(e.amount), 0) AS DOUBLE) AS total_volume
 FROM saved_filters f
 LEFT JOIN payment_events e ON

@@ -127,12 +127,19 @@ def _amount_predicate(fs: FilterSet, amount_col: str) -> Column:
 
 
 def predicate(fs: FilterSet, ts_col: str = "event_timestamp", amount_col: str = "amount") -> Column:
-    """The Column that is true exactly for events passing ``fs``."""
+    """The condition that holds exactly for events passing ``fs``; null counts as not passing.
+
+    A plain conjunction, so Catalyst splits it and pushes each pushable part into the scan.
+    """
     pred = F.lit(True)
     for field, col in FACET_COLUMNS.items():
         pred = pred & _membership(col, getattr(fs, field))
-    pred = pred & _date_predicate(fs, ts_col) & _amount_predicate(fs, amount_col)
-    return F.coalesce(pred, F.lit(False))
+    return pred & _date_predicate(fs, ts_col) & _amount_predicate(fs, amount_col)
+
+
+def passes(fs: FilterSet, ts_col: str = "event_timestamp", amount_col: str = "amount") -> Column:
+    """Boolean column, never null: whether an event passes ``fs`` (for counting and conditional sums)."""
+    return F.coalesce(predicate(fs, ts_col, amount_col), F.lit(False))
 
 
 def with_view_columns(events: DataFrame) -> DataFrame:
