@@ -7,7 +7,7 @@ per key: a source event repeated very often costs no more than one that appears
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import schema as S
@@ -22,17 +22,32 @@ def dedupe_reloads(events: DataFrame) -> DataFrame:
             .select(*events.columns))
 
 
+# After landing time and status, the rest of the row decides, so equal deliveries that differ elsewhere
+# are still ordered the same way by the batch and the streaming versions.
+TIE_BREAK = ("customer_id", "counterparty_id", "counterparty_name", "amount", "currency", "event_timestamp",
+             "payment_method")
+
+
+def delivery_order() -> list[Column]:
+    """Order of deliveries of one source event: landing time, status, then the rest of the row."""
+    return [F.col("landed_at"), F.col("status"), *[F.col(c) for c in TIE_BREAK],
+            F.to_json("metadata")]
+
+
+def delivery_order_struct() -> Column:
+    """The delivery order as one comparable struct (nulls compare lowest)."""
+    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(delivery_order())])
+
+
 def latest_delivery(valid: DataFrame) -> DataFrame:
     """Per source key, the latest-landed valid row; equal landing times keep the greater status."""
-    w = Window.partitionBy(*SOURCE_KEY).orderBy(F.col("landed_at").desc_nulls_last(),
-                                                F.col("status").desc_nulls_last())
+    w = Window.partitionBy(*SOURCE_KEY).orderBy(*[c.desc_nulls_last() for c in delivery_order()])
     return valid.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def earliest_delivery(valid: DataFrame) -> DataFrame:
     """Per source key, the earliest-landed valid row; equal landing times keep the lower status."""
-    w = Window.partitionBy(*SOURCE_KEY).orderBy(F.col("landed_at").asc_nulls_last(),
-                                                F.col("status").asc_nulls_last())
+    w = Window.partitionBy(*SOURCE_KEY).orderBy(*[c.asc_nulls_first() for c in delivery_order()])
     return valid.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -47,10 +62,11 @@ def upsert_events(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     old = stored.select(*S.CANONICAL_COLUMNS, F.lit(0).alias("_side"), stored_ts.alias("_ts"))
     new = incoming.select(*S.CANONICAL_COLUMNS, F.lit(1).alias("_side"), F.col("landed_at").alias("_ts"))
     both = old.unionByName(new)
+    incoming_order = [F.when(F.col("_side") == 1, c).desc_nulls_last() for c in delivery_order()[1:]]
     w = Window.partitionBy(*SOURCE_KEY).orderBy(
         F.col("_side").desc(),
         F.col("_ts").desc_nulls_last(),
-        F.when(F.col("_side") == 1, F.col("status")).desc_nulls_last(),
+        *incoming_order,
         F.when(F.col("_side") == 0, F.col("event_id")).asc_nulls_last(),
     )
     return (both.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)

@@ -32,6 +32,9 @@ RUN_REPORT_SCHEMA = T.StructType([
 ])
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Null marker used when reading CSV: an unquoted empty cell reads as null, a quoted "" as ''. (With the
+# default marker '' both would read as null.)
+CSV_READ_NULL = "\u0000"
 
 
 def sink_table(df: DataFrame, table_name: str, path: str, mode: str = "overwrite") -> bool:
@@ -94,14 +97,14 @@ def sink_filtered_csv(filtered: DataFrame, path: str) -> DataFrame:
     """Export rows with all columns as headed CSV; metadata becomes JSON text.
 
     Texts are quoted with doubled quotes, so commas, quotes and newlines survive; a null is an empty cell
-    and '' a quoted empty string. Read back with the stated types.
+    and '' a quoted empty string, and both read back as they were. Read back with the stated types.
     """
     spark = filtered.sparkSession
     cols = [F.to_json(F.col(c)).alias(c) if dtype.startswith("map") else F.col(c) for c, dtype in filtered.dtypes]
     out = filtered.select(*cols)
     options = {"header": "true", "escape": '"', "timestampFormat": CSV_TIMESTAMP_FORMAT}
     out.write.mode("overwrite").options(**options).csv(path)
-    return (spark.read.schema(out.schema).options(multiLine="true", **options).csv(path))
+    return spark.read.schema(out.schema).options(multiLine="true", nullValue=CSV_READ_NULL, **options).csv(path)
 
 
 def sink_run_report(spark: SparkSession, valid: int, errors: int, run_at, queries: Iterable[str],

@@ -107,6 +107,10 @@ FEEDS: tuple[FeedSpec, ...] = (CARDS, TRANSFERS, BILLS)
 FEEDS_BY_SYSTEM = {f.source_system: f for f in FEEDS}
 
 
+# Null marker for CSV reads: an unquoted empty cell reads as null, a quoted "" as ''.
+CSV_READ_NULL = "\u0000"
+
+
 class MissingFeedColumns(ValueError):
     """A feed lacks a column its specification needs; raised before anything is written."""
 
@@ -130,12 +134,12 @@ def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec, multi_line: bo
     The header of the files names the columns, so a reordered file layout still binds correctly; a file whose
     header disagrees with the first file's is refused (``enforceSchema=false``) rather than bound by position.
     ``multi_line`` keeps quoted newlines intact; it makes each file one task, so turn it off for large
-    files known to have none. Empty cells read as '' and quoted empty strings stay ''.
+    files known to have none. An empty cell reads as null and a quoted empty string as ''.
     """
     reader = spark.read.options(header=True, escape='"', multiLine=multi_line, enforceSchema=False,
                                 mode="FAILFAST")
     header = reader.csv(path).columns
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in header])
-    df = reader.schema(schema).options(nullValue=None, emptyValue="").csv(path)
+    df = reader.schema(schema).options(nullValue=CSV_READ_NULL, emptyValue="").csv(path)
     check_columns(df, spec)
     return df

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
+from ..operators.dedupe import delivery_order_struct
 from ..operators.normalize import normalize_feed
 from ..sinks.writers import DEAD_LETTER_SCHEMA
 from ..sources.feeds import FEEDS
@@ -197,7 +198,7 @@ def _keep_one_per_key(spark: SparkSession, landing_root: str, out_root: str, ear
     paths = StreamPaths(out_root)
     valid = valid_stream(spark, landing_root, max_files_per_trigger)
     row = F.struct(*[F.col(n) for n, _ in EVENT_STATE_FIELDS])
-    order = F.struct("landed_at", "status")
+    order = delivery_order_struct()
     pick = F.min_by(row, order) if earliest else F.max_by(row, order)
     agg = valid.groupBy(*_KEY).agg(pick.alias("row")).select("row.*")
     _changelog(agg, paths.out("changes"), paths.checkpoint)

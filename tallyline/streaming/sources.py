@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..sources.feeds import FEEDS, FeedSpec
+from ..sources.feeds import CSV_READ_NULL, FEEDS, FeedSpec
 
 LANDED_AT = "landed_at"
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -32,7 +32,7 @@ def feed_stream(spark: SparkSession, landing_root: str, spec: FeedSpec, max_file
     """A stream of raw rows of one feed, with ``file_name`` and a typed ``landed_at``."""
     raw = (spark.readStream.format("csv").schema(landing_schema(spec))
            .options(header=True, escape='"', multiLine=multi_line, enforceSchema=False, mode="FAILFAST",
-                    maxFilesPerTrigger=max_files_per_trigger, emptyValue="")
+                    maxFilesPerTrigger=max_files_per_trigger, emptyValue="", nullValue=CSV_READ_NULL)
            .load(f"{landing_root.rstrip('/')}/{spec.source_system}"))
     return raw.withColumns({LANDED_AT: F.to_timestamp(F.col(LANDED_AT), CSV_TIMESTAMP_FORMAT),
                             "file_name": F.col("_metadata.file_name")})
