@@ -19,18 +19,19 @@ from ..schema import AMOUNT_INTEGER_DIGITS, AMOUNT_SCALE, AMOUNT_TYPE
 # '$' would accept a trailing newline, so the end is anchored with \z.
 NUMERAL_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 
-# ISO 8601 as the contract accepts it: yyyy-MM-dd, optionally 'T' or ' ' and HH:mm[:ss[.fff|.ffffff]],
-# optionally followed by 'Z' or an offset +HH:MM / -HH:MM. A time without a zone is read as UTC.
+# ISO 8601 as accepted: yyyy-MM-dd, optionally 'T' or ' ' and HH:mm[:ss[.fff|.ffffff]], optionally followed
+# by 'Z' or an offset +HH:MM / -HH:MM. A time without a zone is read as UTC. Year 0000 does not exist.
 ISO_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:[T ]([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]{6}|[0-9]{3}))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+    r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.(?:[0-9]{6}|[0-9]{3}))?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 # Epoch milliseconds: optional minus sign and digits.
 EPOCH_MS_PATTERN = r"^-?[0-9]+\z"
 
 # Day-first bill dates: d/M/yyyy H:m, one or two digits for day, month, hour and minute.
-DAY_FIRST_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})\z"
+DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} [0-9]{1,2}:[0-9]{1,2}\z"
+DAY_FIRST_FORMAT = "d/M/yyyy H:m"
 
 # Exactly three Unicode letters.
 CURRENCY_PATTERN = r"^\p{L}{3}\z"
@@ -50,30 +51,33 @@ class ParsedAmount:
     inexact: Column      # amount_precision: more than 4 decimals or 14 integer digits
 
 
-def _group(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx)
-
-
 def parse_amount(text: Column) -> ParsedAmount:
     """Parse an amount text exactly.
 
-    The scale and integer digits the value needs are derived from the digits and exponent of the text, so
-    ``1.23456e2`` (123.456) is exact while ``1e-30`` is not, without any rounding cast deciding it.
-    A null text yields nulls in every field; callers decide whether null is an error.
+    One regular-expression match checks the shape; the rest uses plain string functions. The scale and
+    integer digits the value needs follow from its digits and exponent, so ``1.23456e2`` (123.456) is exact
+    while ``1e-30`` is not, without any rounding cast deciding it. A null text yields nulls throughout.
     """
     is_numeral = text.rlike(NUMERAL_PATTERN)
-    sign = _group(text, NUMERAL_PATTERN, 1)
-    int_part = _group(text, NUMERAL_PATTERN, 2)
-    frac_part = _group(text, NUMERAL_PATTERN, 3)
-    exp_text = _group(text, NUMERAL_PATTERN, 4)
+    low = F.lower(text)
+    has_exp = F.instr(low, "e") > 0
+    mantissa = F.when(has_exp, F.substring_index(low, "e", 1)).otherwise(low)
+    exp_text = F.when(has_exp, F.substring_index(low, "e", -1)).otherwise(F.lit("0"))
+    first = F.substring(mantissa, 1, 1)
+    signed = first.isin("+", "-")
+    body = F.when(signed, F.substring(mantissa, 2, 1 << 30)).otherwise(mantissa)
+    has_dot = F.instr(body, ".") > 0
+    int_part = F.substring_index(body, ".", 1)
+    frac_part = F.when(has_dot, F.substring_index(body, ".", -1)).otherwise(F.lit(""))
     digits = F.concat(int_part, frac_part)
-    significant = F.regexp_replace(F.regexp_replace(digits, r"^0+", ""), r"0+$", "")
+    without_trailing = F.rtrim(digits, F.lit("0"))
+    significant = F.ltrim(without_trailing, F.lit("0"))
     is_zero = significant == F.lit("")
-    trailing_zeros = F.length(digits) - F.length(F.regexp_replace(digits, r"0+$", ""))
-    # Exponents longer than nine digits cannot describe an amount that fits; treat them as out of range.
-    exponent = F.when(exp_text == "", F.lit(0)).otherwise(
-        F.when(F.length(F.regexp_replace(exp_text, r"^[+-]?0*", "")) <= 9, exp_text.try_cast(T.LongType()))
-    )
+    trailing_zeros = F.length(digits) - F.length(without_trailing)
+    # Exponents longer than nine digits cannot describe an amount that fits; they stay null (out of range).
+    unsigned_exp = F.when(F.substring(exp_text, 1, 1).isin("+", "-"), F.substring(exp_text, 2, 1 << 30))
+    exp_digits = F.ltrim(unsigned_exp.otherwise(exp_text), F.lit("0"))
+    exponent = F.when(F.length(exp_digits) <= 9, exp_text.try_cast(T.LongType()))
     # value = significant * 10^shift
     shift = exponent - F.length(frac_part) + trailing_zeros
     scale_needed = F.greatest(F.lit(0), -shift)
@@ -81,7 +85,7 @@ def parse_amount(text: Column) -> ParsedAmount:
     # greatest() skips nulls, so an exponent out of range must be ruled out explicitly.
     fits = exponent.isNotNull() & (scale_needed <= AMOUNT_SCALE) & (integer_digits <= AMOUNT_INTEGER_DIGITS)
     exact = is_zero | F.coalesce(fits, F.lit(False))
-    negative = is_numeral & (sign == "-") & ~is_zero
+    negative = is_numeral & (first == "-") & ~is_zero
     inexact = is_numeral & ~exact
     value = F.when(is_numeral & exact & ~negative,
                    F.when(is_zero, F.lit(0).cast(AMOUNT_TYPE)).otherwise(text.try_cast(AMOUNT_TYPE)))
@@ -99,36 +103,17 @@ def amount_as_decimal(col: Column, data_type: T.DataType) -> ParsedAmount:
     return parse_amount(col)
 
 
-def _make_utc(year: Column, month: Column, day: Column, hour: Column, minute: Column,
-              second: Column, micros: Column) -> Column:
-    """A UTC instant from its fields, or null for an impossible date or out-of-range field."""
-    ok = ((year >= 1) & (hour >= 0) & (hour < 24) & (minute >= 0) & (minute < 60)
-          & (second >= 0) & (second < 60))
-    whole = F.try_make_timestamp(year, month, day, hour, minute, second.cast("decimal(8,6)"), F.lit("UTC"))
-    return F.when(ok, F.timestamp_micros(F.unix_micros(whole) + micros.cast("long")))
-
-
 def parse_iso_timestamp(text: Column) -> Column:
-    """ISO 8601 text to a UTC instant; null when the shape or the date is invalid."""
-    matched = text.rlike(ISO_PATTERN)
-
-    def g(i: int) -> Column:
-        return _group(text, ISO_PATTERN, i)
-
-    def num(c: Column) -> Column:
-        return F.when(c == "", F.lit(0)).otherwise(c.try_cast(T.IntegerType()))
+    """ISO 8601 text to a UTC instant; null when the shape or the date is invalid.
 
-    frac = g(7)
-    micros = F.when(frac == "", F.lit(0)).otherwise(F.rpad(frac, 6, "0").cast(T.IntegerType()))
-    zone = g(8)
-    off_h = F.substring(zone, 2, 2).try_cast(T.IntegerType())
-    off_m = F.substring(zone, 5, 2).try_cast(T.IntegerType())
-    off_sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_ok = (zone.isin("", "Z")) | ((off_h < 24) & (off_m < 60))
-    offset_seconds = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(off_sign * (off_h * 3600 + off_m * 60))
-    local = _make_utc(num(g(1)), num(g(2)), num(g(3)), num(g(4)), num(g(5)), num(g(6)), micros)
-    instant = F.timestamp_micros(F.unix_micros(local) - offset_seconds.cast("long") * F.lit(1000000))
-    return F.when(matched & offset_ok, instant)
+    The shape is checked once; Spark's timestamp cast then does the conversion (naive times in the session
+    zone, which the engine pins to UTC). The cast needs seconds before a zone, so they are added when absent.
+    """
+    zone_after_minutes = F.substring(text, 17, 1).isin("Z", "+", "-")
+    completed = F.when(zone_after_minutes,
+                       F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 1 << 30))
+                       ).otherwise(text)
+    return F.when(text.rlike(ISO_PATTERN), completed.try_cast(T.TimestampType()))
 
 
 def timestamp_or_parse_iso(col: Column, data_type: T.DataType) -> Column:
@@ -146,14 +131,8 @@ def parse_epoch_millis(text: Column) -> Column:
 
 
 def parse_day_first(text: Column) -> Column:
-    """Day-first ``d/M/yyyy H:m`` text, read as UTC."""
-    matched = text.rlike(DAY_FIRST_PATTERN)
-
-    def g(i: int) -> Column:
-        return _group(text, DAY_FIRST_PATTERN, i).try_cast(T.IntegerType())
-
-    value = _make_utc(g(3), g(2), g(1), g(4), g(5), F.lit(0), F.lit(0))
-    return F.when(matched, value)
+    """Day-first ``d/M/yyyy H:m`` text, read as UTC; impossible dates and times give null."""
+    return F.when(text.rlike(DAY_FIRST_PATTERN), F.try_to_timestamp(text, F.lit(DAY_FIRST_FORMAT)))
 
 
 TIME_PARSERS = {
@@ -182,8 +161,16 @@ def map_words(col: Column, mapping: dict[str, str]) -> Column:
 
 
 def codes(*rules: tuple[str, Column]) -> Column:
-    """Gather the codes of every failing rule into a sorted, distinct array (empty when all pass)."""
-    flagged = [F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in rules]
-    if not flagged:
+    """The codes of every failing rule as a sorted, distinct array (empty when all pass).
+
+    Rules are ordered by code up front and joined with ``concat_ws`` (which skips the passing ones), so no
+    higher-order array function is involved and the projection stays in whole-stage code generation.
+    """
+    merged: dict[str, Column] = {}
+    for code, cond in rules:
+        broken = F.coalesce(cond, F.lit(False))
+        merged[code] = merged[code] | broken if code in merged else broken
+    if not merged:
         return F.array().cast("array<string>")
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*flagged))))
+    joined = F.concat_ws(",", *[F.when(merged[code], F.lit(code)) for code in sorted(merged)])
+    return F.when(joined == "", F.array().cast("array<string>")).otherwise(F.split(joined, ","))

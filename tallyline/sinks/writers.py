@@ -84,11 +84,10 @@ def export_by_date(events: DataFrame, path: str, max_records_per_file: int = 0)
 
 
 def sink_dead_letter(rejects: DataFrame, path: str) -> DataFrame:
-    """Write rejected rows (ids, sorted error codes, raw record text) as JSON Lines, replacing the previous
+    """Write rejected rows (ids, error codes, raw record text) as JSON Lines, replacing the previous
     output on every run; with no rejects the output is empty rather than stale."""
     spark = rejects.sparkSession
-    out = rejects.select("source_system", "source_event_id", F.array_sort("error_codes").alias("error_codes"),
-                         "record")
+    out = rejects.select("source_system", "source_event_id", "error_codes", "record")
     out.write.mode("overwrite").json(path)
     return spark.read.schema(DEAD_LETTER_SCHEMA).json(path)
 
