@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,15 +92,52 @@ def parse_amount(text: Column) -> ParsedAmount:
     return ParsedAmount(value=value, not_numeral=~is_numeral, negative=negative, inexact=inexact)
 
 
-def amount_as_decimal(col: Column, data_type: T.DataType) -> ParsedAmount:
-    """Judge an amount column that may already be typed (re-applying a contract to its own output)."""
-    if isinstance(data_type, T.DecimalType):
-        value = col.cast(AMOUNT_TYPE)
-        false = F.lit(False)
-        return ParsedAmount(value=F.when(col >= 0, value), not_numeral=false, negative=col < 0, inexact=false)
-    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)):
-        return parse_amount(col.cast("decimal(38,18)").cast("string"))
-    return parse_amount(col)
+AMOUNT_FLAGS = ("value", "not_numeral", "negative", "inexact")
+
+
+def with_amount(df: DataFrame, text: str, prefix: str) -> DataFrame:
+    """Add the parse of amount text column ``text`` as ``<prefix>value``, ``<prefix>not_numeral``,
+    ``<prefix>negative`` and ``<prefix>inexact``.
+
+    Same rules as ``parse_amount``, computed in stages of named columns: each stage refers to the previous
+    one by name, so the expression trees stay small and the whole projection compiles into one
+    code-generated stage (a single nested expression would be duplicated many times over).
+    """
+    def c(name: str) -> Column:
+        return F.col(prefix + name)
+
+    t = F.col(text)
+    steps = [
+        {"num": t.rlike(NUMERAL_PATTERN), "low": F.lower(t)},
+        {"has_exp": F.instr(c("low"), "e") > 0},
+        {"mant": F.when(c("has_exp"), F.substring_index(c("low"), "e", 1)).otherwise(c("low")),
+         "exp": F.when(c("has_exp"), F.substring_index(c("low"), "e", -1)).otherwise(F.lit("0"))},
+        {"sign": F.substring(c("mant"), 1, 1), "exp_sign": F.substring(c("exp"), 1, 1)},
+        {"body": F.when(c("sign").isin("+", "-"), F.substring(c("mant"), 2, 1 << 30)).otherwise(c("mant")),
+         "exp_digits": F.ltrim(F.when(c("exp_sign").isin("+", "-"), F.substring(c("exp"), 2, 1 << 30))
+                               .otherwise(c("exp")), F.lit("0"))},
+        {"has_dot": F.instr(c("body"), ".") > 0,
+         "e": F.when(F.length(c("exp_digits")) <= 9, c("exp").try_cast(T.LongType()))},
+        {"frac": F.when(c("has_dot"), F.substring_index(c("body"), ".", -1)).otherwise(F.lit("")),
+         "int": F.substring_index(c("body"), ".", 1)},
+        {"digits": F.concat(c("int"), c("frac"))},
+        {"trimmed": F.rtrim(c("digits"), F.lit("0"))},
+        {"sig_len": F.length(F.ltrim(c("trimmed"), F.lit("0"))),
+         "shift": c("e") - F.length(c("frac")) + F.length(c("digits")) - F.length(c("trimmed"))},
+        {"zero": c("sig_len") == 0,
+         "fits": c("e").isNotNull() & (F.greatest(F.lit(0), -c("shift")) <= AMOUNT_SCALE)
+         & (F.greatest(F.lit(0), c("sig_len") + c("shift")) <= AMOUNT_INTEGER_DIGITS)},
+        {"negative": c("num") & (c("sign") == "-") & ~c("zero"),
+         "inexact": c("num") & ~(c("zero") | F.coalesce(c("fits"), F.lit(False))),
+         "not_numeral": ~c("num")},
+        {"value": F.when(c("num") & ~c("negative") & ~c("inexact"),
+                         F.when(c("zero"), F.lit(0).cast(AMOUNT_TYPE)).otherwise(t.try_cast(AMOUNT_TYPE)))},
+    ]
+    scratch = []
+    for step in steps:
+        df = df.withColumns({prefix + k: v for k, v in step.items()})
+        scratch += [prefix + k for k in step if k not in AMOUNT_FLAGS]
+    return df.drop(*scratch)
 
 
 def parse_iso_timestamp(text: Column) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 from ..functions.ids import random_event_id
-from ..functions.parsing import amount_as_decimal, codes, currency_is_shaped, timestamp_or_parse_iso
+from ..functions.parsing import codes, currency_is_shaped, timestamp_or_parse_iso, with_amount
 
 
 def empty_metadata() -> Column:
@@ -34,42 +34,59 @@ def _col(df: DataFrame, name: str, dtype: T.DataType = T.StringType()) -> tuple[
     return F.lit(None).cast(dtype), dtype
 
 
+def _prepared(records: DataFrame) -> DataFrame:
+    """Records plus their parsed amount (``_a_*`` columns) and time (``_ts``), computed once in small stages."""
+    amount_col, amount_type = _col(records, "amount")
+    if isinstance(amount_type, T.DecimalType):
+        df = records.withColumns({
+            "_a_value": F.when(amount_col >= 0, amount_col.cast(S.AMOUNT_TYPE)),
+            "_a_not_numeral": F.lit(False),
+            "_a_negative": amount_col < 0,
+            "_a_inexact": F.lit(False),
+        })
+    else:
+        text = amount_col.cast("decimal(38,18)").cast("string") if isinstance(
+            amount_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType)) \
+            else amount_col.cast("string")
+        df = with_amount(records.withColumn("_amount_text", text), "_amount_text", "_a_").drop("_amount_text")
+    ts_col, ts_type = _col(records, "event_timestamp")
+    return df.withColumn("_ts", timestamp_or_parse_iso(ts_col, ts_type))
+
+
 def _rules(df: DataFrame, version: int) -> list[tuple[str, Column]]:
-    """(code, broken) pairs of the contract ``version`` over the records of ``df``."""
+    """(code, broken) pairs of the contract ``version`` over prepared records (see ``_prepared``)."""
     rules: list[tuple[str, Column]] = []
     for field in S.REQUIRED_FIELDS:
         c, _ = _col(df, field)
         rules.append((S.required_code(field), c.isNull()))
-    amount_col, amount_type = _col(df, "amount")
-    amount = amount_as_decimal(amount_col, amount_type)
-    ts_col, ts_type = _col(df, "event_timestamp")
-    ts = timestamp_or_parse_iso(ts_col, ts_type)
-    rules.append((S.AMOUNT_TYPE_CODE, amount_col.isNotNull() & amount.not_numeral))
-    rules.append((S.TIMESTAMP_TYPE, ts_col.isNotNull() & ts.isNull()))
+    amount_col, _ = _col(df, "amount")
+    ts_col, _ = _col(df, "event_timestamp")
+    rules.append((S.AMOUNT_TYPE_CODE, amount_col.isNotNull() & F.col("_a_not_numeral")))
+    rules.append((S.TIMESTAMP_TYPE, ts_col.isNotNull() & F.col("_ts").isNull()))
     for field, domain in S.DOMAINS.items():
         c, _ = _col(df, field)
         rules.append((S.domain_code(field), c.isNotNull() & ~c.isin(domain)))
     if version >= 2:
         cur, _ = _col(df, "currency")
         rules.append((S.CURRENCY_SHAPE, cur.isNotNull() & ~currency_is_shaped(F.upper(cur))))
-        rules.append((S.AMOUNT_NEGATIVE, amount_col.isNotNull() & amount.negative))
-        rules.append((S.AMOUNT_PRECISION, amount_col.isNotNull() & amount.inexact))
+        rules.append((S.AMOUNT_NEGATIVE, amount_col.isNotNull() & F.col("_a_negative")))
+        rules.append((S.AMOUNT_PRECISION, amount_col.isNotNull() & F.col("_a_inexact")))
     return rules
 
 
 def contract_codes(df: DataFrame, version: int) -> Column:
-    """Sorted distinct codes of every rule of ``version`` a record breaks; [] when it is valid."""
+    """Sorted distinct codes of every rule of ``version`` a prepared record breaks; [] when it is valid."""
     return codes(*_rules(df, version))
 
 
 def _judge(records: DataFrame, version: int) -> DataFrame:
-    ev = contract_codes(records, version)
-    out = records.select(
+    prepared = _prepared(records)
+    out = prepared.select(
         _col(records, "event_id")[0].alias("event_id"),
         _col(records, "source_system")[0].alias("source_system"),
         _col(records, "source_event_id")[0].alias("source_event_id"),
         _col(records, "schema_version", T.IntegerType())[0].cast("int").alias("schema_version"),
-        ev.alias("error_codes"),
+        contract_codes(prepared, version).alias("error_codes"),
     )
     return out.withColumn("valid", F.size("error_codes") == 0)
 
@@ -113,15 +130,11 @@ def apply_defaults(records: DataFrame) -> DataFrame:
 
 
 def _upgrade_columns(records: DataFrame) -> list[Column]:
-    """Canonical columns of ``ensure_latest_version`` plus ``error_codes``, as one projection."""
+    """Canonical columns of ``ensure_latest_version`` plus ``error_codes``, over prepared records."""
     version_raw, _ = _col(records, "schema_version", T.IntegerType())
     version = version_raw.cast("int")
     is_v1 = version.isNull() | (version == 1)
     is_v2 = version == 2
-    amount_col, amount_type = _col(records, "amount")
-    amount = amount_as_decimal(amount_col, amount_type)
-    ts_col, ts_type = _col(records, "event_timestamp")
-    ts = timestamp_or_parse_iso(ts_col, ts_type)
     v2_codes = contract_codes(records, 2)
     computed = (F.when(is_v1 | is_v2, v2_codes)
                 .otherwise(F.array(F.lit(S.SCHEMA_VERSION_UNKNOWN))))
@@ -144,9 +157,9 @@ def _upgrade_columns(records: DataFrame) -> list[Column]:
         text("customer_id").alias("customer_id"),
         F.when(is_v1, null_str).otherwise(cp_id.cast("string")).alias("counterparty_id"),
         F.when(is_v1, null_str).otherwise(cp_name.cast("string")).alias("counterparty_name"),
-        amount.value.alias("amount"),
+        F.col("_a_value").alias("amount"),
         F.upper(text("currency")).alias("currency"),
-        ts.alias("event_timestamp"),
+        F.col("_ts").alias("event_timestamp"),
         text("status").alias("status"),
         text("payment_type").alias("payment_type"),
         text("payment_method").alias("payment_method"),
@@ -163,13 +176,14 @@ def migrate_v1_to_v2(records: DataFrame) -> DataFrame:
     negative amount that version 1 accepts therefore still fails here.
     """
     version, _ = _col(records, "schema_version", T.IntegerType())
-    v1 = records.where(version.isNull() | (version.cast("int") == 1))
+    v1 = _prepared(records.where(version.isNull() | (version.cast("int") == 1)))
     return v1.select(*_upgrade_columns(v1))
 
 
 def ensure_latest_version(records: DataFrame) -> DataFrame:
     """Bring every record to version 2: pass version 2, migrate 1 or absent, flag any other version."""
-    return records.select(*_upgrade_columns(records))
+    prepared = _prepared(records)
+    return prepared.select(*_upgrade_columns(prepared))
 
 
 def with_record_json(records: DataFrame) -> DataFrame:
@@ -188,5 +202,5 @@ def with_record_json(records: DataFrame) -> DataFrame:
 
 def upgrade_with_records(records: DataFrame) -> DataFrame:
     """``ensure_latest_version`` that also keeps the original record as JSON for dead letters."""
-    with_json = with_record_json(records)
-    return with_json.select(*_upgrade_columns(records), "record")
+    prepared = _prepared(with_record_json(records))
+    return prepared.select(*_upgrade_columns(prepared), "record")

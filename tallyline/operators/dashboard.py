@@ -5,7 +5,7 @@ Panels take the warehouse events and a ``FilterSet``. Small results reach the dr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.rounding import percent_half_even
@@ -98,48 +98,77 @@ def preview_events(events: DataFrame, fs: FilterSet = NO_FILTER,
     return ordered.select(*columns)
 
 
-# Saved filters are a small, fixed-size table; their predicates are evaluated together in one scan, in groups
-# of this many so the generated code stays compact.
+# Saved filters are a small, fixed-size table. They are evaluated on a cube of the events: rows grouped by
+# the four facets, the UTC date and the amount's position among all filters' amount bounds. Every filter
+# treats all events of one cube cell alike, so the cube answers every filter exactly, and its size is
+# bounded by the calendar and the value domains rather than by the number of events.
 FILTERS_PER_PASS = 64
 MAX_SAVED_FILTERS = 10000
+MAX_AMOUNT_BOUNDS = 512
+
+
+def _amount_cell(bounds: list[float]) -> Column:
+    """Position of the amount among the sorted distinct bounds: 2 * (bounds below) + (equals a bound).
+
+    Two amounts with the same position compare the same way with every bound, so they pass or fail every
+    amount range alike. With too many bounds the amount itself is the cell.
+    """
+    x = F.col("amount").cast("double")
+    if len(bounds) > MAX_AMOUNT_BOUNDS:
+        return F.col("amount").cast("string")
+    below = F.lit(0)
+    for b in bounds:
+        below = below + F.when(x > F.lit(b), F.lit(1)).otherwise(F.lit(0))
+    return (below * 2 + F.when(x.isin(bounds), F.lit(1)).otherwise(F.lit(0))).cast("string") if bounds else F.lit("")
 
 
 def kpi_by_saved_filter(spark: SparkSession, events: DataFrame, filters: DataFrame) -> DataFrame:
-    """Headline KPIs for every saved filter, computed in one pass over the events per group of filters.
+    """Headline KPIs for every saved filter at once; filters with no passing row get zeros.
 
-    Each filter becomes five conditional aggregates of a single global aggregation, so the events are
-    scanned once per ``FILTERS_PER_PASS`` filters and nothing but the partial sums is shuffled. Filters
-    with no passing row get zeros.
+    One scan of the events builds the cube (combined map-side, so only partial cells are shuffled); each
+    filter is then a handful of conditional sums over the small cube, ``FILTERS_PER_PASS`` filters per pass.
     """
-    n_filters = filters.count()
-    if n_filters > MAX_SAVED_FILTERS:
-        raise ValueError(f"{n_filters} saved filters exceed the supported {MAX_SAVED_FILTERS}")
-    rows = filters.orderBy("filter_id").collect()
+    rows = filters.orderBy("filter_id").limit(MAX_SAVED_FILTERS + 1).collect()
+    if len(rows) > MAX_SAVED_FILTERS:
+        raise ValueError(f"more than {MAX_SAVED_FILTERS} saved filters")
+    schema = ("filter_id bigint, total_events bigint, completed bigint, failed bigint, pending bigint, "
+              "total_volume double")
     if not rows:
-        return spark.createDataFrame([], "filter_id bigint, total_events bigint, completed bigint, "
-                                         "failed bigint, pending bigint, total_volume double")
+        return spark.createDataFrame([], schema)
+    sets = [(row["filter_id"], FilterSet.from_mapping(row)) for row in rows]
+    bounds = sorted({b for _, fs in sets for b in (fs.amount_min, fs.amount_max) if b is not None})
+    cube = (events.groupBy("source_system", "payment_type", "status", "currency",
+                           F.to_date("event_timestamp").alias("event_date"), _amount_cell(bounds).alias("cell"))
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("volume"), F.min("amount").alias("amount"))
+            .withColumn("day_start", F.col("event_date").cast("timestamp")))
+    if len(sets) > FILTERS_PER_PASS:
+        cube = cube.persist()
     parts = []
-    for start in range(0, len(rows), FILTERS_PER_PASS):
-        chunk = rows[start:start + FILTERS_PER_PASS]
+    for start in range(0, len(sets), FILTERS_PER_PASS):
+        chunk = sets[start:start + FILTERS_PER_PASS]
+        # Each filter's condition is evaluated once per cube cell, as a column; the sums refer to it by name.
+        flags = cube.select("n", "volume", "status", *[
+            passes(fs, ts_col="day_start", amount_col="amount").alias(f"p{i}") for i, (_, fs) in enumerate(chunk)])
         aggs = []
-        for i, row in enumerate(chunk):
-            p = passes(FilterSet.from_mapping(row))
+        for i in range(len(chunk)):
+            p = F.col(f"p{i}")
             aggs += [
-                F.count_if(p).alias(f"t{i}"),
-                F.count_if(p & is_completed()).alias(f"c{i}"),
-                F.count_if(p & is_failed()).alias(f"f{i}"),
-                F.count_if(p & is_pending()).alias(f"p{i}"),
-                F.coalesce(F.sum(F.when(p, F.col("amount"))), F.lit(0)).cast("double").alias(f"v{i}"),
+                F.sum(F.when(p, F.col("n"))).alias(f"t{i}"),
+                F.sum(F.when(p & is_completed(), F.col("n"))).alias(f"c{i}"),
+                F.sum(F.when(p & is_failed(), F.col("n"))).alias(f"f{i}"),
+                F.sum(F.when(p & is_pending(), F.col("n"))).alias(f"p{i}_pending"),
+                F.sum(F.when(p, F.col("volume"))).alias(f"v{i}"),
             ]
-        totals = events.agg(*aggs)
         per_filter = F.array(*[
-            F.struct(F.lit(row["filter_id"]).cast("bigint").alias("filter_id"),
-                     F.col(f"t{i}").alias("total_events"), F.col(f"c{i}").alias("completed"),
-                     F.col(f"f{i}").alias("failed"), F.col(f"p{i}").alias("pending"),
-                     F.col(f"v{i}").alias("total_volume"))
-            for i, row in enumerate(chunk)
+            F.struct(F.lit(fid).cast("bigint").alias("filter_id"),
+                     F.coalesce(F.col(f"t{i}"), F.lit(0)).cast("bigint").alias("total_events"),
+                     F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("bigint").alias("completed"),
+                     F.coalesce(F.col(f"f{i}"), F.lit(0)).cast("bigint").alias("failed"),
+                     F.coalesce(F.col(f"p{i}_pending"), F.lit(0)).cast("bigint").alias("pending"),
+                     F.coalesce(F.col(f"v{i}"), F.lit(0)).cast("double").alias("total_volume"))
+            for i, (fid, _) in enumerate(chunk)
         ])
-        parts.append(totals.select(F.inline(per_filter)))
+        parts.append(flags.agg(*aggs).select(F.inline(per_filter)))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..functions.ids import derived_event_id
-from ..functions.parsing import (TIME_PARSERS, codes, currency_is_shaped, map_words, parse_amount,
-                                 upper_currency)
+from ..functions.parsing import (TIME_PARSERS, codes, currency_is_shaped, map_words, upper_currency,
+                                 with_amount)
 from ..sources.feeds import CARDS, BILLS, TRANSFERS, FEEDS, FeedSpec, check_columns
 
 
@@ -44,46 +44,61 @@ def normalize_feed(raw: DataFrame, spec: FeedSpec, keep_record: bool = False) ->
     """Turn every raw row of one feed into a canonical event plus ``error_codes``.
 
     Landing columns (``file_name``, ``landed_at``) are carried when present. With ``keep_record`` the raw row
-    is also kept as JSON text in ``record``, for dead letters.
+    is also kept as JSON text in ``record``, for dead letters. The work is three narrow projections (cells,
+    parsed values, canonical row) that Spark fuses into the scan's code-generated stage.
     """
     check_columns(raw, spec)
-    source_id = _cell(spec.source_id)
-    amount = parse_amount(_cell(spec.amount))
-    currency = upper_currency(_cell(spec.currency))
-    event_ts = TIME_PARSERS[spec.time_format](_cell(spec.time))
-    status = map_words(_cell(spec.status), spec.status_words)
+    landing = [c for c in spec.landing_columns if c in raw.columns]
+    cells = [
+        _cell(spec.source_id).alias("_sid"),
+        _cell(spec.customer).alias("_customer"),
+        _cell(spec.counterparty_id).alias("_cp_id"),
+        _cell(spec.counterparty_name).alias("_cp_name"),
+        _cell(spec.amount).alias("_amount_text"),
+        upper_currency(_cell(spec.currency)).alias("_currency"),
+        _cell(spec.time).alias("_time_text"),
+        map_words(_cell(spec.status), spec.status_words).alias("_status"),
+        _cell(spec.method).alias("_method"),
+        F.create_map(*[x for key in spec.metadata for x in (F.lit(key), _cell(key))])
+        .cast("map<string,string>").alias("_metadata"),
+        *[F.col(c) for c in landing],
+    ]
+    if keep_record:
+        cells.append(raw_record(raw).alias("record"))
+    staged = with_amount(raw.select(*cells), "_amount_text", "_a_")
+    staged = staged.withColumns({
+        "_ts": TIME_PARSERS[spec.time_format](F.col("_time_text")),
+        "_currency_ok": currency_is_shaped(F.col("_currency")),
+    })
     error_codes = codes(
-        (S.AMOUNT_NEGATIVE, amount.negative),
-        (S.AMOUNT_PRECISION, amount.inexact),
-        (S.AMOUNT_TYPE_CODE, amount.not_numeral),
-        (S.CURRENCY_SHAPE, ~currency_is_shaped(currency)),
-        (S.TIMESTAMP_TYPE, event_ts.isNull()),
-        (S.domain_code("status"), status.isNull()),
+        (S.AMOUNT_NEGATIVE, F.col("_a_negative")),
+        (S.AMOUNT_PRECISION, F.col("_a_inexact")),
+        (S.AMOUNT_TYPE_CODE, F.col("_a_not_numeral")),
+        (S.CURRENCY_SHAPE, ~F.col("_currency_ok")),
+        (S.TIMESTAMP_TYPE, F.col("_ts").isNull()),
+        (S.domain_code("status"), F.col("_status").isNull()),
     )
-    metadata_pairs = []
-    for key in spec.metadata:
-        metadata_pairs.extend([F.lit(key), _cell(key)])
     columns = [
-        derived_event_id(F.lit(spec.source_system), source_id).alias("event_id"),
+        derived_event_id(F.lit(spec.source_system), F.col("_sid")).alias("event_id"),
         F.lit(spec.source_system).alias("source_system"),
-        source_id.alias("source_event_id"),
-        _cell(spec.customer).alias("customer_id"),
-        _cell(spec.counterparty_id).alias("counterparty_id"),
-        _cell(spec.counterparty_name).alias("counterparty_name"),
-        amount.value.alias("amount"),
-        currency.alias("currency"),
-        event_ts.alias("event_timestamp"),
-        status.alias("status"),
+        F.col("_sid").alias("source_event_id"),
+        F.col("_customer").alias("customer_id"),
+        F.col("_cp_id").alias("counterparty_id"),
+        F.col("_cp_name").alias("counterparty_name"),
+        F.col("_a_value").alias("amount"),
+        F.col("_currency").alias("currency"),
+        F.col("_ts").alias("event_timestamp"),
+        F.col("_status").alias("status"),
         F.lit(spec.payment_type).alias("payment_type"),
-        _cell(spec.method).alias("payment_method"),
-        F.create_map(*metadata_pairs).cast("map<string,string>").alias("metadata"),
+        F.col("_method").alias("payment_method"),
+        F.col("_metadata").alias("metadata"),
         F.lit(S.LATEST_VERSION).cast("int").alias("schema_version"),
         error_codes.alias("error_codes"),
+        *[F.col(c) for c in landing],
     ]
-    columns += [F.col(c) for c in spec.landing_columns if c in raw.columns]
     if keep_record:
-        columns.append(raw_record(raw).alias("record"))
-    return raw.select(*columns)
+        columns.append(F.col("record"))
+    return staged.select(*columns)
 
 
 def normalize_cards(raw: DataFrame, keep_record: bool = False) -> DataFrame:

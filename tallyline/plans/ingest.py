@@ -34,11 +34,12 @@ class IngestPaths:
     export: str
     dead_letters: str
     table_name: str = "payment_events_loaded"
+    staging: str = ""
 
     @classmethod
     def under(cls, root: str, table_name: str = "payment_events_loaded") -> "IngestPaths":
         root = root.rstrip("/")
-        return cls(f"{root}/table", f"{root}/export", f"{root}/dead_letters", table_name)
+        return cls(f"{root}/table", f"{root}/export", f"{root}/dead_letters", table_name, f"{root}/_staged")
 
 
 def _utc_now() -> dt.datetime:
@@ -60,23 +61,26 @@ def ingest_feeds(spark: SparkSession, raws: dict[str, DataFrame], paths: IngestP
                  mode: str = "overwrite") -> DataFrame:
     """Normalise, upgrade and validate every feed row; dead-letter failures; load and export valid rows.
 
-    Feeds and their columns are checked when the raw frames are built, before anything is written. One bad
-    row never stops the batch. A rerun with the same input leaves table, export and dead letters unchanged,
-    because event ids derive from the source keys and every output is replaced.
+    Feeds and their columns are checked when the raw frames are built, before anything is written. Rows
+    are normalised once and staged as Parquet split by validity (``_valid=true|false``); the staged copy
+    cuts the lineage, so both outputs come from the same judged rows and a lost executor re-reads the
+    stage instead of re-parsing the feeds. One bad row never stops the batch. A rerun with the same input
+    leaves table, export and dead letters unchanged, because event ids derive from the source keys and
+    every output is replaced.
     """
-    annotated = normalize_all(raws, keep_record=True)
-    valid_obs, reject_obs = Observation("valid"), Observation("rejects")
-    valid = split_valid(annotated).observe(valid_obs, F.count(F.lit(1)).alias("n"))
-    rejects = split_rejects(annotated).observe(reject_obs, F.count(F.lit(1)).alias("n"))
-    sink_dead_letter(rejects, paths.dead_letters)
-    n_errors = reject_obs.get["n"]
-    loaded = not split_valid(annotated).isEmpty()
-    n_valid = 0
-    if loaded:
-        write_table(valid, paths.table_name, paths.table, mode)
-        n_valid = valid_obs.get["n"]
+    annotated = normalize_all(raws, keep_record=True).withColumn("_valid", F.size("error_codes") == 0)
+    counts = Observation("ingest")
+    staged_rows = annotated.observe(counts, F.count(F.lit(1)).alias("total"),
+                                    F.count_if(F.col("_valid")).alias("valid"))
+    staging = paths.staging or f"{paths.table.rstrip('/')}_staged"
+    staged_rows.write.mode("overwrite").partitionBy("_valid").parquet(staging)
+    n_total, n_valid = counts.get["total"], counts.get["valid"]
+    staged = spark.read.schema(staged_rows.schema).parquet(staging)
+    sink_dead_letter(split_rejects(staged.where(~F.col("_valid"))), paths.dead_letters)
+    if n_valid > 0:
+        write_table(split_valid(staged.where(F.col("_valid"))), paths.table_name, paths.table, mode)
         sink_parquet(spark.table(paths.table_name), paths.export)
-    return spark.createDataFrame([(n_valid + n_errors, n_valid, n_errors, _utc_now())], STATS_SCHEMA)
+    return spark.createDataFrame([(n_total, n_valid, n_total - n_valid, _utc_now())], STATS_SCHEMA)
 
 
 def ingest_contract_records(spark: SparkSession, records: DataFrame, paths: IngestPaths) -> DataFrame:
@@ -84,10 +88,13 @@ def ingest_contract_records(spark: SparkSession, records: DataFrame, paths: Inge
 
     Returns the loaded table read back: canonical version-2 rows, repeats kept.
     """
-    upgraded = upgrade_with_records(records)
-    valid = upgraded.where(F.size("error_codes") == 0).select(*S.CANONICAL_COLUMNS)
-    rejects = upgraded.where(F.size("error_codes") > 0).select(
-        "source_system", "source_event_id", "error_codes", "record")
+    upgraded = upgrade_with_records(records).withColumn("_valid", F.size("error_codes") == 0)
+    # Staged once, split by validity, so both sides come from the same judged records.
+    staging = paths.staging or f"{paths.table.rstrip('/')}_staged"
+    upgraded.write.mode("overwrite").partitionBy("_valid").parquet(staging)
+    staged = spark.read.schema(upgraded.schema).parquet(staging)
+    valid = staged.where(F.col("_valid")).select(*S.CANONICAL_COLUMNS)
+    rejects = staged.where(~F.col("_valid")).select("source_system", "source_event_id", "error_codes", "record")
     sink_dead_letter(rejects, paths.dead_letters)
     if sink_table(valid, paths.table_name, paths.table, "overwrite"):
         return spark.table(paths.table_name).select(*S.CANONICAL_COLUMNS)

@@ -25,7 +25,7 @@ from ..operators import projections as P
 from ..operators import reports as R
 from ..operators import sketches as K
 from ..operators.filters import NO_FILTER, FilterSet, filter_events
-from ..session import ensure_utc, fresh_workspace
+from ..session import checkpoint_root, ensure_utc, fresh_workspace
 from ..sinks import writers as W
 from ..sources import tables as T
 from ..sources.feeds import BILLS, CARDS, FEEDS, TRANSFERS, read_feed_table
@@ -39,6 +39,17 @@ def feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {spec.source_system: read_feed_table(spark, tables_dir, spec) for spec in FEEDS}
 
 
+def judged_feeds(spark: SparkSession, tables_dir: str, keep_record: bool = False) -> DataFrame:
+    """Every feed row normalised and judged, checkpointed to the shared folder.
+
+    Splitting rows by their codes right after normalising would make Catalyst push the split condition
+    below the projections and inline every parsing step into it; materialising the judged rows first keeps
+    the plan small, and the checkpoint also cuts the lineage back to the raw feeds.
+    """
+    checkpoint_root(spark)
+    return N.normalize_all(feeds(spark, tables_dir), keep_record=keep_record).checkpoint()
+
+
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.payment_events(spark, tables_dir)
 
@@ -66,11 +77,11 @@ def unify_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.split_valid(N.normalize_all(feeds(spark, tables_dir)))
+    return N.split_valid(judged_feeds(spark, tables_dir))
 
 
 def split_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return N.split_rejects(N.normalize_all(feeds(spark, tables_dir), keep_record=True))
+    return N.split_rejects(judged_feeds(spark, tables_dir, keep_record=True))
 
 
 def assign_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,7 +283,7 @@ def serialize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid = N.split_valid(N.normalize_all(feeds(spark, tables_dir)))
+    valid = N.split_valid(judged_feeds(spark, tables_dir))
     path = fresh_workspace(spark, "sink_table")
     name = "warehouse_" + path.rsplit("/", 1)[-1]
     if W.sink_table(valid, name, f"{path}/table"):
@@ -289,7 +300,7 @@ def export_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sink_dead_letter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rejects = N.split_rejects(N.normalize_all(feeds(spark, tables_dir), keep_record=True))
+    rejects = N.split_rejects(judged_feeds(spark, tables_dir, keep_record=True))
     return W.sink_dead_letter(rejects, f"{fresh_workspace(spark, 'sink_dead_letter')}/dead_letters")
 
 
@@ -330,7 +341,7 @@ def dedupe_reloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    annotated = N.normalize_all(feeds(spark, tables_dir))
+    annotated = judged_feeds(spark, tables_dir)
     incoming = annotated.where(F.size("error_codes") == 0).select(*S.CANONICAL_COLUMNS, "landed_at")
     merged = DD.upsert_events(events(spark, tables_dir), incoming)
     return W.sink_parquet(merged, f"{fresh_workspace(spark, 'upsert_events')}/table")
@@ -361,7 +372,7 @@ def transfer_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the warehouse, then score the valid events of the feeds."""
     model = M.train_failure_risk(events(spark, tables_dir))
-    new_events = N.split_valid(N.normalize_all(feeds(spark, tables_dir)))
+    new_events = N.split_valid(judged_feeds(spark, tables_dir))
     return M.score_failure_risk(model, new_events)
 
 
