@@ -103,35 +103,29 @@ def with_amount(df: DataFrame, text: str, prefix: str) -> DataFrame:
     one by name, so the expression trees stay small and the whole projection compiles into one
     code-generated stage (a single nested expression would be duplicated many times over).
     """
-    def c(name: str) -> Column:
-        return F.col(prefix + name)
-
-    t = F.col(text)
+    p = prefix
     steps = [
-        {"num": t.rlike(NUMERAL_PATTERN), "low": F.lower(t)},
-        {"has_exp": F.instr(c("low"), "e") > 0},
-        {"mant": F.when(c("has_exp"), F.substring_index(c("low"), "e", 1)).otherwise(c("low")),
-         "exp": F.when(c("has_exp"), F.substring_index(c("low"), "e", -1)).otherwise(F.lit("0"))},
-        {"sign": F.substring(c("mant"), 1, 1), "exp_sign": F.substring(c("exp"), 1, 1)},
-        {"body": F.when(c("sign").isin("+", "-"), F.substring(c("mant"), 2, 1 << 30)).otherwise(c("mant")),
-         "exp_digits": F.ltrim(F.when(c("exp_sign").isin("+", "-"), F.substring(c("exp"), 2, 1 << 30))
-                               .otherwise(c("exp")), F.lit("0"))},
-        {"has_dot": F.instr(c("body"), ".") > 0,
-         "e": F.when(F.length(c("exp_digits")) <= 9, c("exp").try_cast(T.LongType()))},
-        {"frac": F.when(c("has_dot"), F.substring_index(c("body"), ".", -1)).otherwise(F.lit("")),
-         "int": F.substring_index(c("body"), ".", 1)},
-        {"digits": F.concat(c("int"), c("frac"))},
-        {"trimmed": F.rtrim(c("digits"), F.lit("0"))},
-        {"sig_len": F.length(F.ltrim(c("trimmed"), F.lit("0"))),
-         "shift": c("e") - F.length(c("frac")) + F.length(c("digits")) - F.length(c("trimmed"))},
-        {"zero": c("sig_len") == 0,
-         "fits": c("e").isNotNull() & (F.greatest(F.lit(0), -c("shift")) <= AMOUNT_SCALE)
-         & (F.greatest(F.lit(0), c("sig_len") + c("shift")) <= AMOUNT_INTEGER_DIGITS)},
-        {"negative": c("num") & (c("sign") == "-") & ~c("zero"),
-         "inexact": c("num") & ~(c("zero") | F.coalesce(c("fits"), F.lit(False))),
-         "not_numeral": ~c("num")},
-        {"value": F.when(c("num") & ~c("negative") & ~c("inexact"),
-                         F.when(c("zero"), F.lit(0).cast(AMOUNT_TYPE)).otherwise(t.try_cast(AMOUNT_TYPE)))},
+        {"num": F.col(text).rlike(NUMERAL_PATTERN), "low": F.expr(f"lower({text})")},
+        {"mant": F.expr(f"if(instr({p}low, 'e') > 0, substring_index({p}low, 'e', 1), {p}low)"),
+         "exp": F.expr(f"if(instr({p}low, 'e') > 0, substring_index({p}low, 'e', -1), '0')")},
+        {"sign": F.expr(f"substring({p}mant, 1, 1)"),
+         "body": F.expr(f"if(substring({p}mant, 1, 1) in ('+', '-'), substring({p}mant, 2), {p}mant)"),
+         "e": F.expr(f"if(length(trim(LEADING '0' FROM if(substring({p}exp, 1, 1) in ('+', '-'), "
+                     f"substring({p}exp, 2), {p}exp))) <= 9, try_cast({p}exp AS BIGINT), NULL)")},
+        {"frac": F.expr(f"if(instr({p}body, '.') > 0, substring_index({p}body, '.', -1), '')"),
+         "digits": F.expr(f"replace({p}body, '.', '')")},
+        {"trimmed": F.expr(f"trim(TRAILING '0' FROM {p}digits)")},
+        {"sig_len": F.expr(f"length(trim(LEADING '0' FROM {p}trimmed))"),
+         "shift": F.expr(f"{p}e - length({p}frac) + length({p}digits) - length({p}trimmed)")},
+        {"zero": F.expr(f"{p}sig_len = 0"),
+         "fits": F.expr(f"{p}e IS NOT NULL AND greatest(0, -{p}shift) <= {AMOUNT_SCALE} "
+                        f"AND greatest(0, {p}sig_len + {p}shift) <= {AMOUNT_INTEGER_DIGITS}")},
+        {"negative": F.expr(f"{p}num AND {p}sign = '-' AND NOT {p}zero"),
+         "inexact": F.expr(f"{p}num AND NOT ({p}zero OR coalesce({p}fits, false))"),
+         "not_numeral": F.expr(f"NOT {p}num")},
+        {"value": F.expr(f"CASE WHEN {p}num AND NOT {p}negative AND NOT {p}inexact THEN "
+                         f"CASE WHEN {p}zero THEN CAST(0 AS DECIMAL(18,4)) ELSE try_cast({text} AS DECIMAL(18,4)) END "
+                         f"END")},
     ]
     scratch = []
     for step in steps:

@@ -148,27 +148,23 @@ def kpi_by_saved_filter(spark: SparkSession, events: DataFrame, filters: DataFra
         chunk = sets[start:start + FILTERS_PER_PASS]
         # Each filter's condition is evaluated once per cube cell, as a column; the sums refer to it by name.
         flags = cube.select("n", "volume", "status", *[
-            passes(fs, ts_col="day_start", amount_col="amount").alias(f"p{i}") for i, (_, fs) in enumerate(chunk)])
-        aggs = []
+            passes(fs, ts_col="day_start", amount_col="amount", pushdown=False).alias(f"p{i}") for i, (_, fs) in enumerate(chunk)])
+        # The sums and the result rows hold only generated column names and integer ids, so they are written
+        # as SQL expressions (one call each instead of one per Column operation).
+        sums = []
         for i in range(len(chunk)):
-            p = F.col(f"p{i}")
-            aggs += [
-                F.sum(F.when(p, F.col("n"))).alias(f"t{i}"),
-                F.sum(F.when(p & is_completed(), F.col("n"))).alias(f"c{i}"),
-                F.sum(F.when(p & is_failed(), F.col("n"))).alias(f"f{i}"),
-                F.sum(F.when(p & is_pending(), F.col("n"))).alias(f"p{i}_pending"),
-                F.sum(F.when(p, F.col("volume"))).alias(f"v{i}"),
-            ]
-        per_filter = F.array(*[
-            F.struct(F.lit(fid).cast("bigint").alias("filter_id"),
-                     F.coalesce(F.col(f"t{i}"), F.lit(0)).cast("bigint").alias("total_events"),
-                     F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("bigint").alias("completed"),
-                     F.coalesce(F.col(f"f{i}"), F.lit(0)).cast("bigint").alias("failed"),
-                     F.coalesce(F.col(f"p{i}_pending"), F.lit(0)).cast("bigint").alias("pending"),
-                     F.coalesce(F.col(f"v{i}"), F.lit(0)).cast("double").alias("total_volume"))
-            for i, (fid, _) in enumerate(chunk)
-        ])
-        parts.append(flags.agg(*aggs).select(F.inline(per_filter)))
+            sums += [f"sum(if(p{i}, n, NULL)) AS t{i}",
+                     f"sum(if(p{i} AND status = 'completed', n, NULL)) AS c{i}",
+                     f"sum(if(p{i} AND status = 'failed', n, NULL)) AS f{i}",
+                     f"sum(if(p{i} AND status = 'pending', n, NULL)) AS q{i}",
+                     f"sum(if(p{i}, volume, NULL)) AS v{i}"]
+        rows_sql = ", ".join(
+            f"named_struct('filter_id', CAST({int(fid)} AS BIGINT), "
+            f"'total_events', CAST(coalesce(t{i}, 0) AS BIGINT), 'completed', CAST(coalesce(c{i}, 0) AS BIGINT), "
+            f"'failed', CAST(coalesce(f{i}, 0) AS BIGINT), 'pending', CAST(coalesce(q{i}, 0) AS BIGINT), "
+            f"'total_volume', CAST(coalesce(v{i}, 0) AS DOUBLE))"
+            for i, (fid, _) in enumerate(chunk))
+        parts.append(flags.selectExpr(*sums).selectExpr(f"inline(array({rows_sql}))"))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

@@ -72,9 +72,10 @@ FACET_COLUMNS = {
 
 
 
-def _membership(col: str, values: tuple[str, ...] | None) -> Column:
+def _membership(col: str, values: tuple[str, ...] | None) -> Column | None:
+    """Exact-case membership, or None when the list does not restrict."""
     if values is None:
-        return F.lit(True)
+        return None
     distinct = sorted(set(v for v in values if v is not None))
     if not distinct:
         return F.lit(False)
@@ -82,8 +83,8 @@ def _membership(col: str, values: tuple[str, ...] | None) -> Column:
 
 
 def _day_start(day: dt.date) -> Column:
-    # A date cast to timestamp is midnight in the session zone, which the engine pins to UTC.
-    return F.lit(day).cast("timestamp")
+    # Midnight UTC of the day, as a timestamp literal.
+    return F.lit(dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc))
 
 
 def date_window(fs: FilterSet) -> tuple[dt.date, dt.date] | None:
@@ -95,51 +96,60 @@ def date_window(fs: FilterSet) -> tuple[dt.date, dt.date] | None:
     return lo, hi
 
 
-def _date_predicate(fs: FilterSet, ts_col: str) -> Column:
+def _date_conditions(fs: FilterSet, ts_col: str) -> list[Column]:
     window = date_window(fs)
     if window is None:
-        return F.lit(True)
+        return []
     lo, hi = window
     if lo > hi:
-        return F.lit(False)
+        return [F.lit(False)]
     ts = F.col(ts_col)
-    return (ts >= _day_start(lo)) & (ts < _day_start(hi + dt.timedelta(days=1)))
+    return [ts >= _day_start(lo), ts < _day_start(hi + dt.timedelta(days=1))]
 
 
 _AMOUNT_LIMIT = 1e13  # beyond this a double cannot pin down the fourth decimal; skip the pre-filter
 
 
-def _amount_predicate(fs: FilterSet, amount_col: str) -> Column:
-    pred = F.lit(True)
+def _amount_conditions(fs: FilterSet, amount_col: str, pushdown: bool) -> list[Column]:
+    """The exact double comparisons, plus (for scans) slightly wider decimal bounds Parquet can use."""
+    out: list[Column] = []
     amount = F.col(amount_col)
     as_double = amount.cast("double")
     if fs.amount_min is not None:
-        pred = pred & (as_double >= F.lit(fs.amount_min))
-        if abs(fs.amount_min) < _AMOUNT_LIMIT:
-            bound = (Decimal(fs.amount_min).quantize(Decimal("0.0001"), rounding=ROUND_FLOOR) - Decimal("0.0001"))
-            pred = pred & (amount >= F.lit(bound).cast("decimal(18,4)"))
+        out.append(as_double >= F.lit(fs.amount_min))
+        if pushdown and abs(fs.amount_min) < _AMOUNT_LIMIT:
+            bound = Decimal(fs.amount_min).quantize(Decimal("0.0001"), rounding=ROUND_FLOOR) - Decimal("0.0001")
+            out.append(amount >= F.lit(bound).cast("decimal(18,4)"))
     if fs.amount_max is not None:
-        pred = pred & (as_double <= F.lit(fs.amount_max))
-        if abs(fs.amount_max) < _AMOUNT_LIMIT:
-            bound = (Decimal(fs.amount_max).quantize(Decimal("0.0001"), rounding=ROUND_CEILING) + Decimal("0.0001"))
-            pred = pred & (amount <= F.lit(bound).cast("decimal(18,4)"))
-    return pred
+        out.append(as_double <= F.lit(fs.amount_max))
+        if pushdown and abs(fs.amount_max) < _AMOUNT_LIMIT:
+            bound = Decimal(fs.amount_max).quantize(Decimal("0.0001"), rounding=ROUND_CEILING) + Decimal("0.0001")
+            out.append(amount <= F.lit(bound).cast("decimal(18,4)"))
+    return out
 
 
-def predicate(fs: FilterSet, ts_col: str = "event_timestamp", amount_col: str = "amount") -> Column:
+def predicate(fs: FilterSet, ts_col: str = "event_timestamp", amount_col: str = "amount",
+              pushdown: bool = True) -> Column:
     """The condition that holds exactly for events passing ``fs``; null counts as not passing.
 
-    A plain conjunction, so Catalyst splits it and pushes each pushable part into the scan.
+    A plain conjunction, so Catalyst splits it and pushes each pushable part into the scan. With
+    ``pushdown=False`` the extra decimal bounds that only help a Parquet scan are left out.
     """
-    pred = F.lit(True)
-    for field, col in FACET_COLUMNS.items():
-        pred = pred & _membership(col, getattr(fs, field))
-    return pred & _date_predicate(fs, ts_col) & _amount_predicate(fs, amount_col)
+    parts = [m for m in (_membership(col, getattr(fs, field)) for field, col in FACET_COLUMNS.items())
+             if m is not None]
+    parts += _date_conditions(fs, ts_col) + _amount_conditions(fs, amount_col, pushdown)
+    if not parts:
+        return F.lit(True)
+    pred = parts[0]
+    for part in parts[1:]:
+        pred = pred & part
+    return pred
 
 
-def passes(fs: FilterSet, ts_col: str = "event_timestamp", amount_col: str = "amount") -> Column:
+def passes(fs: FilterSet, ts_col: str = "event_timestamp", amount_col: str = "amount",
+           pushdown: bool = True) -> Column:
     """Boolean column, never null: whether an event passes ``fs`` (for counting and conditional sums)."""
-    return F.coalesce(predicate(fs, ts_col, amount_col), F.lit(False))
+    return F.coalesce(predicate(fs, ts_col, amount_col, pushdown), F.lit(False))
 
 
 def with_view_columns(events: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def _cell(name: str | None) -> Column:
     """A raw cell as text; a null cell counts as ''."""
     if name is None:
         return _null_string()
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    return F.expr(f"coalesce(cast(`{name}` AS STRING), '')")
 
 
 def raw_record(df: DataFrame) -> Column:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -25,20 +28,31 @@ DEFAULT_ADHOC_SQL = ("SELECT payment_type, COUNT(*) AS cnt, ROUND(AVG(amt), 2) A
                      "FROM events GROUP BY payment_type ORDER BY cnt DESC")
 
 
+# Independent small jobs (reports, panels) are submitted from a few threads at once; Spark schedules
+# concurrent jobs of one application side by side, so short jobs overlap instead of queueing.
+PARALLEL_JOBS = 4
+
+
 def _write_and_count(df: DataFrame, path: str) -> int:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
+def _run_all(tasks: dict[str, Callable[[], int]]) -> list[tuple[str, int]]:
+    """Run named zero-argument jobs concurrently; results keep the order of ``tasks``."""
+    with ThreadPoolExecutor(max_workers=min(PARALLEL_JOBS, max(1, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return [(name, futures[name].result()) for name in tasks]
+
+
 def report_batch(spark: SparkSession, events: DataFrame, out_dir: str) -> DataFrame:
     """Run the five named reports; each result is stored under ``out_dir/<report>`` and kept by name.
 
     Returns one row per report with the number of rows it returned.
     """
-    counts = []
-    for name, report in NAMED_REPORTS.items():
-        counts.append((name, _write_and_count(report(events), f"{out_dir.rstrip('/')}/{name}")))
-    return spark.createDataFrame(counts, REPORT_COUNT_SCHEMA)
+    root = out_dir.rstrip("/")
+    tasks = {name: partial(_write_and_count, report(events), f"{root}/{name}") for name, report in NAMED_REPORTS.items()}
+    return spark.createDataFrame(_run_all(tasks), REPORT_COUNT_SCHEMA)
 
 
 def scheduled_daily_run(spark: SparkSession, raws: dict[str, DataFrame], events: DataFrame, out_dir: str,
@@ -100,16 +114,14 @@ def dashboard_refresh(spark: SparkSession, events: DataFrame, fs: FilterSet = NO
         "top_cross_product_customers": D.cross_product_filtered(passing),
         "preview_events": D.preview_events(passing),
     }
-    counts = []
     try:
-        for name, panel in panels.items():
-            if out_dir:
-                counts.append((name, _write_and_count(panel, f"{out_dir.rstrip('/')}/{name}")))
-            else:
-                counts.append((name, panel.count()))
         if out_dir:
-            exported = sink_filtered_csv(filter_events(passing), f"{out_dir.rstrip('/')}/export_csv")
-            counts.append(("sink_filtered_csv", exported.count()))
+            root = out_dir.rstrip("/")
+            tasks = {name: partial(_write_and_count, panel, f"{root}/{name}") for name, panel in panels.items()}
+            tasks["sink_filtered_csv"] = lambda: sink_filtered_csv(filter_events(passing), f"{root}/export_csv").count()
+        else:
+            tasks = {name: panel.count for name, panel in panels.items()}
+        counts = _run_all(tasks)
     finally:
         passing.unpersist()
     return spark.createDataFrame(counts, REPORT_COUNT_SCHEMA).withColumn("refreshed_at", F.current_timestamp())

@@ -201,3 +201,15 @@ def test_average_rounds_half_away_from_zero(spark):
                                 (Decimal("-1.0050"), 1)], "s decimal(28,4), n long")
     got = [r["a"] for r in df.select(average_half_up(F.col("s"), F.col("n"), 2).alias("a")).collect()]
     assert got == [1.01, 1.01, 3.33, -1.01]
+
+
+def test_staged_amount_parse_agrees_with_the_column_parse(spark):
+    from tallyline.functions.parsing import with_amount
+    df = _one_col(spark, [c[0] for c in AMOUNT_CASES] + [None])
+    staged = with_amount(df, "t", "_a_").collect()
+    for row in staged:
+        expected = next((c for c in AMOUNT_CASES if c[0] == row["t"]), None)
+        if expected is None:
+            assert row["_a_value"] is None and row["_a_not_numeral"] is None
+            continue
+        assert (row["_a_value"], row["_a_not_numeral"], row["_a_negative"], row["_a_inexact"]) == expected[1:], row["t"]
