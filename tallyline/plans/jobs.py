@@ -22,6 +22,7 @@ from ..operators import graph as G
 from ..operators import models as M
 from ..operators import normalize as N
 from ..operators import projections as P
+from ..operators import reconcile as RC
 from ..operators import reports as R
 from ..operators import sketches as K
 from ..operators.filters import NO_FILTER, FilterSet, filter_events
@@ -347,6 +348,13 @@ def upsert_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.sink_parquet(merged, f"{fresh_workspace(spark, 'upsert_events')}/table")
 
 
+def reconcile_feeds_to_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every valid source event of the feeds is in the warehouse, and loaded as last delivered."""
+    annotated = judged_feeds(spark, tables_dir)
+    valid = annotated.where(F.size("error_codes") == 0).select(*S.CANONICAL_COLUMNS, "landed_at")
+    return RC.reconcile_feeds_to_warehouse(valid, events(spark, tables_dir))
+
+
 # Sketches, graphs and models ------------------------------------------------------------------------------
 
 def approx_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

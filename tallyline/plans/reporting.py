@@ -75,10 +75,6 @@ def register_events_view(events: DataFrame) -> None:
     D.events_view(events).createOrReplaceTempView(EVENTS_VIEW)
 
 
-class RefusedStatement(ValueError):
-    """The ad-hoc SQL box runs queries only."""
-
-
 def adhoc_sql(spark: SparkSession, events: DataFrame, sql_text: str = DEFAULT_ADHOC_SQL) -> DataFrame:
     """Run a user's read-only SQL query on the unfiltered ``events`` view; return its rows or its error.
 

@@ -230,3 +230,35 @@ def test_feed_csv_without_a_required_column_fails(spark, workdir):
         fh.write("txn_id,customer_id\nTXN-1,CUST-1\n")
     with pytest.raises(ValueError):
         read_feed_csv(spark, folder, CARDS)
+
+
+def test_reconciliation_matches_a_brute_force_pass(spark, odd):
+    from tallyline.operators.dedupe import latest_delivery
+    from tallyline.operators.reconcile import reconcile_feeds_to_warehouse
+    events = _events(spark, odd)
+    annotated = N.normalize_all(_feeds(spark, odd))
+    valid = annotated.where(F.size("error_codes") == 0).select(*S.CANONICAL_COLUMNS, "landed_at")
+    feed = {(r["source_system"], r["source_event_id"]): r for r in latest_delivery(valid).collect()}
+    stored = {}
+    for r in events.collect():
+        key = (r["source_system"], r["source_event_id"])
+        best = stored.get(key)
+        if best is None or (r["loaded_at"], best["event_id"]) > (best["loaded_at"], r["event_id"]):
+            stored[key] = r
+    expected = {}
+    for key in set(feed) | set(stored):
+        f, w = feed.get(key), stored.get(key)
+        if w is None:
+            cat = "missing_in_warehouse"
+        elif f is None:
+            cat = "missing_in_feeds"
+        elif f["status"] != w["status"]:
+            cat = "status_differs"
+        elif f["amount"] != w["amount"] or f["currency"] != w["currency"]:
+            cat = "amount_differs"
+        else:
+            cat = "matches"
+        expected[(key[0], cat)] = expected.get((key[0], cat), 0) + 1
+    got = {(r["source_system"], r["category"]): r["events"]
+           for r in reconcile_feeds_to_warehouse(valid, events).collect()}
+    assert got == expected
