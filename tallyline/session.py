@@ -47,13 +47,15 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    The folder must be reachable by every executor (HDFS, S3, a shared mount). Only when the session names
-    none, as in a local test session, a fresh folder is made and registered.
+    The folder must be reachable by every executor (HDFS, S3, a shared mount). Only a local session that
+    names none (as in tests) gets a fresh local folder; a cluster session without one is refused.
     """
     configured = spark.sparkContext.getCheckpointDir()
     if not configured:
         configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach (HDFS, S3, ...)")
         configured = tempfile.mkdtemp(prefix="tallyline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
