@@ -38,13 +38,17 @@ def _audit_one(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         _cell(spec.amount).alias("raw_amount"),
         raw_status.alias("raw_status"),
         map_words(raw_status, spec.status_words).alias("status"),
-        F.to_json(F.array(*[_cell(c) for c in payload])).alias("payload"),
+        # Payload identity as 96 bits (xxhash64 and murmur3 over the cells): distinct payloads are only
+        # compared within one source event, so a collision is practically impossible, and the shuffle carries
+        # 12 bytes per row instead of the whole payload text.
+        F.struct(F.xxhash64(*[_cell(c) for c in payload]).alias("h64"),
+                 F.hash(*[_cell(c) for c in payload]).alias("h32")).alias("payload"),
         landed.alias("landed_at"),
     )
 
 
 def audit_rows(raws: dict[str, DataFrame]) -> DataFrame:
-    """One row per feed row of every feed given: ids, raw texts, parsed time and status, payload text."""
+    """One row per feed row of every feed given: ids, raw texts, parsed time and status, payload identity."""
     parts = [_audit_one(raws[s.source_system], s) for s in FEEDS if s.source_system in raws]
     return reduce(DataFrame.unionByName, parts)
 
