@@ -337,3 +337,70 @@ SELECT customer_id, COUNT(*) AS txn_count, CAST(COUNT_IF(status = 'completed') A
 FROM payment_events
 GROUP BY customer_id
 """
+
+
+def customer_cohorts(events: DataFrame) -> DataFrame:
+    """Retention by cohort: customers grouped by the UTC month of their first completed payment, and how many
+    of them complete a payment in each later month.
+
+    Per customer, the set of active months is bounded by the calendar, not by the number of payments, so it is
+    collected map-side per customer; only (cohort, month) counts are shuffled after that.
+    """
+    completed = events.where(is_completed()).select(
+        "customer_id", F.trunc(F.to_date("event_timestamp"), "month").alias("month"))
+    per_customer = completed.groupBy("customer_id").agg(
+        F.min("month").alias("cohort_month"), F.collect_set("month").alias("months"))
+    active = (per_customer.select("cohort_month", F.explode("months").alias("activity_month"))
+              .groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("active_customers")))
+    sizes = active.where(F.col("activity_month") == F.col("cohort_month")).select(
+        "cohort_month", F.col("active_customers").alias("cohort_size"))
+    return (active.join(sizes, "cohort_month")
+            .select("cohort_month", "activity_month",
+                    F.months_between("activity_month", "cohort_month").cast("bigint").alias("months_since_first"),
+                    "cohort_size", "active_customers",
+                    (F.col("active_customers").cast("double") * 100.0 / F.col("cohort_size")).alias("retention_pct"))
+            .orderBy("cohort_month", "activity_month"))
+
+
+def merchant_weekly_trend(events: DataFrame) -> DataFrame:
+    """Weekly card activity per merchant category code and currency: rows, failures, failure rate (2 places,
+    half up) and completed spend. Weeks start on Monday, UTC."""
+    cards = events.where(F.col("payment_type") == "card_transaction").select(
+        F.date_trunc("week", "event_timestamp").cast("date").alias("week_start"),
+        F.try_element_at(F.col("metadata"), F.lit("mcc_code")).alias("mcc_code"),
+        "currency", "status", "amount")
+    agg = cards.groupBy("week_start", "mcc_code", "currency").agg(
+        F.count(F.lit(1)).alias("txn_count"), F.count_if(is_failed()).alias("failed"),
+        F.coalesce(F.sum(F.when(is_completed(), F.col("amount"))), F.lit(0)).cast("double").alias("completed_amount"))
+    return (agg.withColumn("failure_rate_pct", percent_half_up(F.col("failed"), F.col("txn_count"), 2))
+            .orderBy("week_start", "mcc_code", "currency"))
+
+CUSTOMER_COHORTS_SQL = """
+WITH months AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', timezone('UTC', event_timestamp)) AS DATE) AS month
+    FROM payment_events WHERE status = 'completed'
+), firsts AS (
+    SELECT customer_id, MIN(month) AS cohort_month FROM months GROUP BY customer_id
+), active AS (
+    SELECT f.cohort_month, m.month AS activity_month, COUNT(*) AS active_customers
+    FROM months m JOIN firsts f USING (customer_id) GROUP BY 1, 2
+), sizes AS (
+    SELECT cohort_month, active_customers AS cohort_size FROM active WHERE activity_month = cohort_month
+)
+SELECT a.cohort_month, a.activity_month,
+       CAST(date_diff('month', a.cohort_month, a.activity_month) AS BIGINT) AS months_since_first,
+       s.cohort_size, a.active_customers, a.active_customers * 100.0 / s.cohort_size AS retention_pct
+FROM active a JOIN sizes s USING (cohort_month)
+ORDER BY a.cohort_month, a.activity_month
+"""
+
+MERCHANT_WEEKLY_TREND_SQL = """
+SELECT CAST(date_trunc('week', timezone('UTC', event_timestamp)) AS DATE) AS week_start,
+       metadata['mcc_code'] AS mcc_code, currency, COUNT(*) AS txn_count,
+       CAST(COUNT_IF(status = 'failed') AS BIGINT) AS failed,
+       CAST(COALESCE(SUM(amount) FILTER (WHERE status = 'completed'), 0) AS DOUBLE) AS completed_amount,
+       CAST((COUNT_IF(status = 'failed') * 20000 + COUNT(*)) // (2 * COUNT(*)) AS DOUBLE) / 100 AS failure_rate_pct
+FROM payment_events
+WHERE payment_type = 'card_transaction'
+GROUP BY 1, 2, 3
+"""

@@ -207,6 +207,14 @@ def customer_360(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.customer_360(events(spark, tables_dir))
 
 
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.customer_cohorts(events(spark, tables_dir))
+
+
+def merchant_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.merchant_weekly_trend(events(spark, tables_dir))
+
+
 def report_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.report_batch(spark, events(spark, tables_dir), fresh_workspace(spark, "report_batch"))
 

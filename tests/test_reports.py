@@ -29,6 +29,8 @@ CASES = {
     "mcc_spend_breakdown": (R.mcc_spend_breakdown, R.MCC_SPEND_BREAKDOWN_SQL),
     "transfer_pair_volume": (R.transfer_pair_volume, R.TRANSFER_PAIR_VOLUME_SQL),
     "customer_360": (R.customer_360, R.CUSTOMER_360_SQL),
+    "customer_cohorts": (R.customer_cohorts, R.CUSTOMER_COHORTS_SQL),
+    "merchant_weekly_trend": (R.merchant_weekly_trend, R.MERCHANT_WEEKLY_TREND_SQL),
     "facet_values": (D.facet_values, D.FACET_VALUES_SQL),
     "filter_bounds": (D.filter_bounds, D.FILTER_BOUNDS_SQL),
     "filter_coverage": (D.filter_coverage, D.FILTER_COVERAGE_SQL),
@@ -136,3 +138,36 @@ def test_report_plans_aggregate_partially_before_the_shuffle(spark, sf001):
     plan = R.customer_360(events)._jdf.queryExecution().executedPlan().toString()
     assert "partial_" in plan or "HashAggregate" in plan
     assert "Python" not in plan
+
+
+def test_customer_cohorts_match_a_brute_force_pass(spark, odd):
+    events = spark.read.parquet(f"{odd}/payment_events.parquet")
+    months = {}
+    for r in events.where("status = 'completed'").select("customer_id", "event_timestamp").collect():
+        ts = r["event_timestamp"]
+        months.setdefault(r["customer_id"], set()).add(dt.date(ts.year, ts.month, 1))
+    active, sizes = {}, {}
+    for ms in months.values():
+        first = min(ms)
+        sizes[first] = sizes.get(first, 0) + 1
+        for m in ms:
+            active[(first, m)] = active.get((first, m), 0) + 1
+    got = {(r["cohort_month"], r["activity_month"]): (r["months_since_first"], r["cohort_size"],
+                                                      r["active_customers"], r["retention_pct"])
+           for r in R.customer_cohorts(events).collect()}
+    want = {(c, m): ((m.year - c.year) * 12 + m.month - c.month, sizes[c], n, n * 100.0 / sizes[c])
+            for (c, m), n in active.items()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][:3] == want[k][:3] and math.isclose(got[k][3], want[k][3])
+
+
+def test_merchant_weekly_trend_adds_up(spark, odd):
+    events = spark.read.parquet(f"{odd}/payment_events.parquet")
+    rows = R.merchant_weekly_trend(events).collect()
+    cards = events.where("payment_type = 'card_transaction'")
+    assert sum(r["txn_count"] for r in rows) == cards.count()
+    assert sum(r["failed"] for r in rows) == cards.where("status = 'failed'").count()
+    assert all(r["week_start"].weekday() == 0 for r in rows)
+    total = cards.where("status = 'completed'").agg(F.sum("amount")).first()[0]
+    assert math.isclose(sum(r["completed_amount"] for r in rows), float(total), rel_tol=1e-9)
