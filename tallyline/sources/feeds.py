@@ -11,6 +11,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..session import ensure_utc
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -123,6 +125,7 @@ def check_columns(df: DataFrame, spec: FeedSpec) -> None:
 
 def read_feed_table(spark: SparkSession, tables_dir: str, spec: FeedSpec) -> DataFrame:
     """Read a landed feed stored as a Parquet table ``<tables_dir>/<table>.parquet``; columns bind by name."""
+    ensure_utc(spark)
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{spec.table}.parquet")
     check_columns(df, spec)
     return df
@@ -136,6 +139,7 @@ def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec, multi_line: bo
     ``multi_line`` keeps quoted newlines intact; it makes each file one task, so turn it off for large
     files known to have none. An empty cell reads as null and a quoted empty string as ''.
     """
+    ensure_utc(spark)
     reader = spark.read.options(header=True, escape='"', multiLine=multi_line, enforceSchema=False,
                                 mode="FAILFAST")
     header = reader.csv(path).columns

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ensure_utc
 from ..sources.feeds import CSV_READ_NULL, FEEDS, FeedSpec
 
 LANDED_AT = "landed_at"
@@ -30,6 +31,7 @@ def landing_schema(spec: FeedSpec) -> T.StructType:
 def feed_stream(spark: SparkSession, landing_root: str, spec: FeedSpec, max_files_per_trigger: int = 500,
                 multi_line: bool = True) -> DataFrame:
     """A stream of raw rows of one feed, with ``file_name`` and a typed ``landed_at``."""
+    ensure_utc(spark)
     raw = (spark.readStream.format("csv").schema(landing_schema(spec))
            .options(header=True, escape='"', multiLine=multi_line, enforceSchema=False, mode="FAILFAST",
                     maxFilesPerTrigger=max_files_per_trigger, emptyValue="", nullValue=CSV_READ_NULL)
