@@ -92,7 +92,7 @@ def adhoc_sql(spark: SparkSession, events: DataFrame, sql_text: str = DEFAULT_AD
 
 def dashboard_refresh(spark: SparkSession, events: DataFrame, fs: FilterSet = NO_FILTER,
                       out_dir: str | None = None) -> DataFrame:
-    """Refresh every dashboard panel for one filter set and return (panel, row_count) rows.
+    """Refresh every dashboard panel for one filter set and return (panel, row_count, refreshed_at) rows.
 
     The filtered events are persisted once and shared by all panels. With ``out_dir`` each panel's rows are
     stored under ``out_dir/<panel>`` and the CSV download is written too.
@@ -120,4 +120,5 @@ def dashboard_refresh(spark: SparkSession, events: DataFrame, fs: FilterSet = NO
         counts = _run_all(tasks)
     finally:
         passing.unpersist()
-    return spark.createDataFrame(counts, REPORT_COUNT_SCHEMA).withColumn("refreshed_at", F.current_timestamp())
+    return (spark.createDataFrame(counts, "panel string, row_count bigint")
+            .withColumn("refreshed_at", F.current_timestamp()))

@@ -168,7 +168,7 @@ def test_adhoc_sql_runs_queries_and_refuses_commands(spark, odd):
 
 
 def test_dashboard_refresh_counts_every_panel(spark, odd, workdir):
-    out = {r["report"]: r["row_count"] for r in RP.dashboard_refresh(spark, _events(spark, odd),
+    out = {r["panel"]: r["row_count"] for r in RP.dashboard_refresh(spark, _events(spark, odd),
                                                                      FilterSet(statuses=("completed",)),
                                                                      f"{workdir}/dash").collect()}
     assert out["kpi_summary"] == 1 and out["preview_events"] <= 100
@@ -262,3 +262,15 @@ def test_reconciliation_matches_a_brute_force_pass(spark, odd):
     got = {(r["source_system"], r["category"]): r["events"]
            for r in reconcile_feeds_to_warehouse(valid, events).collect()}
     assert got == expected
+
+
+def test_jobs_answer_in_utc_whatever_the_session_zone(spark, sf0001):
+    from tallyline.plans import jobs
+    expected = jobs.daily_volume(spark, sf0001).collect()
+    cards = jobs.normalize_cards(spark, sf0001).select("event_id", "event_timestamp").collect()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Riyadh")
+    try:
+        assert jobs.daily_volume(spark, sf0001).collect() == expected
+        assert jobs.normalize_cards(spark, sf0001).select("event_id", "event_timestamp").collect() == cards
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
