@@ -74,17 +74,20 @@ def transfer_network_components(spark: SparkSession, events: DataFrame, max_roun
 
 
 def transfer_pagerank(spark: SparkSession, events: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                      max_iter: int = 1000) -> DataFrame:
+                      max_iter: int = 1000, salts: int = 16) -> DataFrame:
     """PageRank of the directed completed-transfer graph (each distinct pair once, self-pairs included).
 
     Uniform teleport over all nodes; a node without outgoing edges spreads its rank uniformly. Iterates until
-    no rank changes by more than ``tol``. Edges are hash-partitioned by source once and reused every round,
-    so only the (node, rank) table and the per-destination partial sums move between tasks.
+    no rank changes by more than ``tol``. Edges are hash-partitioned once by (source, salt), the salt being a
+    hash of the destination in ``[0, salts)``, and reused every round; each node's share is replicated to
+    its ``salts`` partitions. So a hub that sends to a third of all accounts is spread over ``salts`` tasks,
+    and only the share table and per-destination partial sums move between tasks.
     """
     checkpoint_root(spark)
     pairs = completed_transfer_pairs(events)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = pairs.distinct().repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = (pairs.distinct().withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(salts)))
+             .repartition(n_parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK))
     nodes = _nodes(pairs)
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     graph_nodes = (nodes.join(out_degree, nodes["id"] == out_degree["src"], "left")
@@ -99,8 +102,9 @@ def transfer_pagerank(spark: SparkSession, events: DataFrame, damping: float = 0
     base = (1.0 - damping) / n
     for _ in range(max_iter):
         shares = ranks.where(F.col("out_degree") > 0).select(
-            F.col("node").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"))
-        contrib = edges.join(shares, "src").groupBy("dst").agg(F.sum("share").alias("c"))
+            F.col("node").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"),
+            F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")).alias("salt"))
+        contrib = edges.join(shares, ["src", "salt"]).groupBy("dst").agg(F.sum("share").alias("c"))
         spread = damping * dangling / n
         # The rank table is used twice per round, so its lineage is cut every round; otherwise the plan
         # would double in size with each iteration.
