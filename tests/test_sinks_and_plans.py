@@ -274,3 +274,14 @@ def test_jobs_answer_in_utc_whatever_the_session_zone(spark, sf0001):
         assert jobs.normalize_cards(spark, sf0001).select("event_id", "event_timestamp").collect() == cards
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_schema_evolution_files_hold_only_their_loads_keys(spark, sf0001, workdir):
+    import glob
+
+    import pyarrow.parquet as pq
+    W.sink_schema_evolution(_events(spark, sf0001), f"{workdir}/flat2")
+    schemas = [set(pq.read_schema(f).names) for f in glob.glob(f"{workdir}/flat2/*.parquet")]
+    assert any("metadata__channel" not in names for names in schemas)
+    assert any("metadata__channel" in names for names in schemas)
+    assert all("metadata" not in names for names in schemas)
