@@ -9,7 +9,6 @@ from collections import defaultdict
 from decimal import Decimal
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import graph as G
