@@ -193,9 +193,25 @@ EVENT_STATE = T.StructType([T.StructField(n, t) for n, t in EVENT_STATE_FIELDS])
 _KEY = ["source_system", "source_event_id"]
 
 
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _disk_backed_state(spark: SparkSession) -> None:
+    """Keep per-key state in RocksDB (on local disk, checkpointed) unless the session chose a provider.
+
+    State that holds one row per source event grows with history; the default provider keeps it all in
+    executor memory. The provider is recorded in each query's checkpoint, so existing queries keep theirs.
+    """
+    if spark.conf.get(STATE_PROVIDER, IN_MEMORY_STATE) == IN_MEMORY_STATE:
+        spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
+
+
 def _keep_one_per_key(spark: SparkSession, landing_root: str, out_root: str, earliest: bool,
                       max_files_per_trigger: int) -> DataFrame:
     paths = StreamPaths(out_root)
+    _disk_backed_state(spark)
     valid = valid_stream(spark, landing_root, max_files_per_trigger)
     row = F.struct(*[F.col(n) for n, _ in EVENT_STATE_FIELDS])
     order = delivery_order_struct()
