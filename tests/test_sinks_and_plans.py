@@ -285,3 +285,13 @@ def test_schema_evolution_files_hold_only_their_loads_keys(spark, sf0001, workdi
     assert any("metadata__channel" not in names for names in schemas)
     assert any("metadata__channel" in names for names in schemas)
     assert all("metadata" not in names for names in schemas)
+
+
+def test_ingest_fails_before_writing_when_a_column_is_missing(spark, odd, workdir):
+    from tallyline.sources.feeds import MissingFeedColumns
+    raws = _feeds(spark, odd)
+    raws["transfers"] = raws["transfers"].drop("state")
+    paths = I.IngestPaths.under(f"{workdir}/broken", "broken_load")
+    with pytest.raises(MissingFeedColumns):
+        I.ingest_feeds(spark, raws, paths)
+    assert not os.path.exists(f"{workdir}/broken")
