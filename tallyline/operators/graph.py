@@ -57,10 +57,13 @@ def transfer_network_components(spark: SparkSession, events: DataFrame, max_roun
     edges = (pairs.where(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct())
     edges = edges.checkpoint()
+    n_edges = edges.count()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(edges)).checkpoint()
-        same = nxt.count() == edges.count() and nxt.join(edges, ["u", "v"], "left_anti").isEmpty()
-        edges = nxt
+        n_next = nxt.count()
+        # Both edge sets are distinct, so equal sizes and no new edge mean the stars have stopped changing.
+        same = n_next == n_edges and nxt.join(edges, ["u", "v"], "left_anti").isEmpty()
+        edges, n_edges = nxt, n_next
         if same:
             break
     else:
