@@ -171,3 +171,23 @@ def test_merchant_weekly_trend_adds_up(spark, odd):
     assert all(r["week_start"].weekday() == 0 for r in rows)
     total = cards.where("status = 'completed'").agg(F.sum("amount")).first()[0]
     assert math.isclose(sum(r["completed_amount"] for r in rows), float(total), rel_tol=1e-9)
+
+
+def test_preview_is_the_first_hundred_in_time_order(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/payment_events.parquet")
+    rows = sorted(events.select("event_timestamp", "event_id").collect(), key=lambda r: (r[0], r[1]))[:100]
+    got = [r["event_id"] for r in D.preview_events(events).collect()]
+    assert got == [r["event_id"] for r in rows]
+
+
+def test_coverage_and_kpis_agree_for_every_saved_filter(spark, odd):
+    from tallyline.operators.filters import NO_FILTER, FilterSet
+    events = spark.read.parquet(f"{odd}/payment_events.parquet")
+    total = events.count()
+    assert tuple(D.filter_coverage(events, NO_FILTER).first()) == (total, total)
+    for saved in spark.read.parquet(f"{odd}/saved_filters.parquet").collect():
+        fs = FilterSet.from_mapping(saved)
+        filtered, all_events = D.filter_coverage(events, fs).first()
+        kpi = D.kpi_summary(events, fs).first()
+        assert all_events == total and filtered <= total
+        assert kpi["total_events"] == filtered == kpi["completed"] + kpi["failed"] + kpi["pending"]
