@@ -4,8 +4,8 @@ Two sets of which the larger has ``n`` members and whose similarity is at least
 possible members are dealt by a hash into more segments than that, the two sets agree on at least one whole segment; or,
 with fewer segments, they differ in one segment by at most one member. Each set therefore emits signatures: for some
 segments that of its part, for others also those of its part with any one member left out. How many segments there are
-and which kind they get is chosen for each band of set sizes by a cost model. Sets that share a signature are compared
-exactly.
+and which kind they get is chosen for each band of set sizes by a cost model. Larger sets emit a few signatures more than
+they must, and then have to share as many more, which few do by chance. The sets of these candidates are compared exactly.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,13 @@ BAND_RATIO = 1.5
 #: Cost model: n-grams that unrelated texts have in common (a licence note, a footer), and what comparing the pairs that
 #: agree through these alone costs, in signatures, if every text had such partners.
 SHARED_MEMBERS = 50
+#: Signatures beyond the needed ones in bands without one-deletion signatures. Similar sets share one more than this.
+SPARE = 3
+#: A signature of more texts than this isn't turned into pairs; its texts are compared in blocks.
+CROWD = 16
+#: Texts and set members in a block. Each two blocks of a crowd are compared in one piece of work.
+BLOCK_TEXTS = 1024
+BLOCK_MEMBERS = 1 << 20
 COMPARISON_COST = 500.0
 
 
@@ -77,7 +85,8 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
     found = []
     for band in range(first, last + 1):
         with_deletions, plain = allocation(band, percent)
-        n_segments = with_deletions + plain
+        spare = 0 if with_deletions or plain == 1 else SPARE
+        n_segments = with_deletions + plain + spare
         segment = (mixed(members, 2 * band + 1) % np.uint64(n_segments)).astype(np.int64)
         codes = mixed(members, 2 * band + 2)
         sums = np.zeros(n_segments, np.uint64)
@@ -86,16 +95,18 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
         credit = np.minimum(counts, np.where(np.arange(n_segments) < with_deletions, 2, 1))
         covered = np.cumsum(credit)
         tags = mixed(np.arange(n_segments, dtype=np.uint64), 2 * band + 3)
-        if covered[-1] >= needed:
-            used = int(np.searchsorted(covered, needed)) + 1
+        if covered[-1] >= needed + spare:
+            used = int(np.searchsorted(covered, needed + spare)) + 1
             chosen = np.flatnonzero(credit[:used])
             deleted = (segment < min(used, with_deletions)) & (counts[segment] > 1)
         else:
             # Its members crowd into few segments. Similar sets may then agree only on empty ones, and do so as well.
             chosen, deleted = np.arange(n_segments), segment < with_deletions
-        found.append(mixed(sums[chosen] + tags[chosen], 1))
+        marks = [sums[chosen] + tags[chosen]]
         if with_deletions:
-            found.append(mixed(sums[segment[deleted]] - codes[deleted] + tags[segment[deleted]], 1))
+            marks.append(sums[segment[deleted]] - codes[deleted] + tags[segment[deleted]])
+        # The lowest bit tells whether similar sets share one signature of this band at least, or SPARE more.
+        found.append(mixed(np.concatenate(marks), 1) >> np.uint64(1) << np.uint64(1) | np.uint64(spare > 0))
     return np.unique(np.concatenate(found))
 
 
@@ -137,13 +148,77 @@ def _members(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return members
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are at least ``percent`` similar."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("members").alias("set_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("members").alias("set_b")), "b"))
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return (both.select("a", "b", shared.alias("shared"), (F.size("set_a") + F.size("set_b")).alias("total"))
-            .where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b"))
+def shared_members(lengths: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """How many members each two sets have in common; the sets stand one after the other in ``members``."""
+    n = len(lengths)
+    shared = np.zeros((n, n), np.float32)
+    owner = np.repeat(np.arange(n), lengths)
+    order = np.argsort(members, kind="stable")
+    members, owner = members[order], owner[order]
+    _, starts, counts = np.unique(members, return_index=True, return_counts=True)
+    for times in range(2, CROWD + 1):  # members of few sets, pair by pair
+        at = starts[counts == times]
+        for i in range(times):
+            for j in range(i + 1, times):
+                np.add.at(shared, (owner[at + i], owner[at + j]), 1)
+    shared += shared.T
+    common = np.flatnonzero(counts > CROWD)  # members of many sets, as columns of a 0/1 matrix
+    step = max(1, (1 << 22) // n)
+    for k in range(0, len(common), step):
+        some = common[k:k + step]
+        rows = np.zeros((n, len(some)), np.float32)
+        column = np.repeat(np.arange(len(some)), counts[some])
+        at = np.repeat(starts[some] - np.concatenate([[0], np.cumsum(counts[some])[:-1]]), counts[some]) + np.arange(len(column))
+        rows[owner[at], column] = 1
+        shared += rows @ rows.T
+    return shared
+
+
+def _linked(lengths: np.ndarray, members: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the first one that it is connected with by links between these sets."""
+    shared = shared_members(lengths, members)
+    linked = 100 * shared >= percent * (lengths[:, None] + lengths[None, :] - shared)
+    np.fill_diagonal(linked, True)
+    first = np.arange(len(lengths))
+    while True:
+        least = np.where(linked, first[None, :], len(first)).min(axis=1)
+        if np.array_equal(least, first):
+            return first
+        first = least
+
+
+def _comparer(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by ``unit``, and a unit may go on in the next batch."""
+        waiting: list[pa.RecordBatch] = []
+
+        def links(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+            ids = pa.concat_arrays([r.column("id") for r in rows])
+            sets = pa.concat_arrays([r.column("members") for r in rows])
+            units = np.concatenate([r.column("unit").to_numpy() for r in rows])
+            lengths, members = pc.list_value_length(sets).to_numpy(), sets.flatten().to_numpy()
+            ends, begins = np.cumsum(lengths), np.flatnonzero(np.diff(units, prepend=units[0] - 1))
+            firsts = [low + _linked(lengths[low:high], members[ends[low] - lengths[low]:ends[high - 1]], percent)
+                      for low, high in zip(begins, [*begins[1:], len(units)])]
+            first = np.concatenate(firsts)
+            other = np.flatnonzero(first != np.arange(len(first)))
+            return pa.RecordBatch.from_arrays([ids.take(pa.array(other)), ids.take(pa.array(first[other]))], ["a", "b"])
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            units = batch.column("unit").to_numpy()
+            last = int(np.searchsorted(units, units[-1]))
+            if last:
+                yield links([*waiting, batch.slice(0, last)])
+                waiting = []
+            elif waiting and waiting[-1].column("unit")[0].as_py() != units[-1]:
+                yield links(waiting)
+                waiting = []
+            waiting.append(batch.slice(last))
+        if waiting:
+            yield links(waiting)
+    return compared
 
 
 def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 3,
@@ -154,8 +229,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     ``width`` has one, a null or blank text none) and ``component_id``, the smallest id reachable by links. A-Z and a-z
     are equal. Texts without shingles, and rows with a null id, link with nothing. Rows that share an id are one node.
     Other columns are not read. Any one group may hold most of the rows: texts with equal sets are represented by one of
-    them, the others of a group are first compared with its smallest id, and only texts that this leaves apart are
-    compared with each other.
+    them, and large groups of candidates are compared block by block.
     """
     spark = docs.sparkSession
     bound_batches(spark)
@@ -174,30 +248,34 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     marks = filled.select("id", F.explode("signatures").alias("signature"))
     shared = marks.groupBy("signature").count().where("count > 1").select("signature")
     sharing = written(likely_in(marks, "signature", shared).join(copies, "id", "left_anti"), folder, "sharing")
-    leaders = sharing.groupBy("signature").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
-    near = written(sharing.join(leaders.select("signature", "a"), "signature").where("id <> a")
-                   .select("a", F.col("id").alias("b")).distinct(), folder, "near")
-
-    ids = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    sets = written(likely_in(texts, "id", ids).join(ids, "id", "left_semi")
-                   .mapInArrow(_members(width), f"id {kind}, members array<long>"), folder, "sets")
-    links = written(_similar(near, sets, percent), folder, "links")
-
-    groups = connected_components(links, f"{folder}/groups")
-    placed = (sharing.join(ids, "id", "left_semi").join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .select("signature", "id", F.coalesce("component_id", "id").alias("part")))
-    placed = written(placed, folder, "placed")
-    apart = (placed.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-             .where("low < high").select("signature"))
-    apart = written(placed.join(apart, "signature"), folder, "apart")
-    other = apart.select("signature", F.col("id").alias("b"), F.col("part").alias("part_b"))
-    rest = (apart.withColumnRenamed("id", "a").join(other, "signature").where("part < part_b")
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            .join(near, ["a", "b"], "left_anti"))
-    more = _similar(rest, sets, percent)
-
-    edges = (groups.select(F.col("node").alias("a"), F.col("component_id").alias("b")).union(more)
-             .union(copies.select("id", "first")))
+    groups = written(sharing.groupBy("signature").agg(F.count("*").alias("texts"), F.min("id").alias("head"))
+                     .where("texts > 1"), folder, "groups")
+
+    few = sharing.join(groups.where(F.col("texts") <= CROWD), "signature")
+    spare = F.col("signature").bitwiseAND(1) == 1
+    pairs = (few.select("signature", F.col("id").alias("a")).join(few.select("signature", F.col("id").alias("b")), "signature")
+             .where("a < b").groupBy("a", "b").agg(F.count_if(spare).alias("spare"), F.count_if(~spare).alias("other"))
+             .where(f"spare > {SPARE} OR other > 0")
+             .select(F.xxhash64("a", "b").alias("unit"), F.explode(F.array("a", "b")).alias("id")))
+
+    # The texts of a crowded signature are compared with all that share such a signature with its smallest id.
+    crowds = written(sharing.join(groups.where(F.col("texts") > CROWD), "signature").select("head", "id").distinct()
+                     .join(profiles.select("id", "size"), "id"), folder, "crowds")
+    blocks = crowds.groupBy("head").agg(F.greatest(F.ceil(F.count("*") / BLOCK_TEXTS),
+                                                   F.ceil(F.sum("size") / BLOCK_MEMBERS)).alias("blocks"))
+    block, other = F.pmod(F.xxhash64("id"), F.col("blocks")), F.col("other")
+    crowded = (crowds.join(blocks, "head").select("head", "id", "blocks", block.alias("block"),
+                                                  F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+               .where("blocks = 1 OR block <> other")
+               .select(F.xxhash64("head", F.least("block", other), F.greatest("block", other)).alias("unit"), "id"))
+
+    units = written(pairs.union(crowded), folder, "units")
+    ids = units.select("id").distinct()
+    sets = (likely_in(texts, "id", ids).join(ids, "id", "left_semi")
+            .mapInArrow(_members(width), f"id {kind}, members array<long>"))
+    links = (units.join(sets, "id").repartition("unit").sortWithinPartitions("unit")
+             .mapInArrow(_comparer(percent), f"a {kind}, b {kind}").distinct())
+    edges = written(links.union(copies.select("id", "first")), folder, "edges")
     final = connected_components(edges, f"{folder}/components").withColumnRenamed("node", "id")
     return (profiles.select("id", "size").join(final, "id", "left")
             .select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
