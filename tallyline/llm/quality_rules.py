@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-SPACES = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = "[#*$%&|<>]+"
 
 #: Rows on which cost and selectivity of the rules are estimated. They only set the order in which rules run.
 SAMPLE_ROWS = 1000
@@ -46,18 +45,17 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     df = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"),
                      F.coalesce(docs[text_column], F.lit("")).alias("text"))
     df = df.withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
-    lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.translate(line, SPACES, "")) > 0)
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     df = df.select("*", F.size(words).cast("long").alias("n_words"), lines.alias("lines"),
-                   F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
-                   (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+                   F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+                   (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
                    F.length(F.bin(F.size(words))).alias("bits"))
     df = df.withColumn("windows", F.expr("""
         CASE WHEN n_words >= 3 THEN sort_array(transform(sequence(0, CAST(n_words AS INT) - 3),
              i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), bits) | CAST(i AS BIGINT))) END"""))
     df = df.withColumn("repeated", F.expr("""
-        transform(filter(windows, (w, i) ->
-            (i > 0 AND shiftright(w, bits) = shiftright(windows[greatest(i - 1, 0)], bits)) OR
-            (i < size(windows) - 1 AND shiftright(w, bits) = shiftright(windows[least(i + 1, size(windows) - 1)], bits))),
+        transform(filter(windows, (w, i) -> shiftright(w ^ get(windows, i - 1), bits) = 0
+                                         OR shiftright(w ^ get(windows, i + 1), bits) = 0),
             w -> w & (shiftleft(1L, bits) - 1))"""))
     return df.select(
         "document", "text", "words", "n_words", "word_chars", "n_symbols",
@@ -104,3 +102,13 @@ def judged(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] =
     return (df.withColumn("base_failed", failed)
             .withColumn("kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(~_first_rejection(order)))
             .drop("text", "words"))
+
+
+def good_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judged`` keeps, with their own columns.
+
+    The verdict passes through ``inline``, below which Spark can't push the filter. It would otherwise put the measures into
+    the filter's condition and work them out again for every word.
+    """
+    verdicts = judged(docs, text_column).select(F.inline(F.array(F.struct("document", "kept"))))
+    return verdicts.where("kept").select("document.*")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_workspace
 from .components import connected_components
-from .tables import bound_batches, likely_in, written
+from .tables import bound_batches, likely_in, unit_starts, whole_units, written
 from .words import hashed_words, mixed, shingles, slices
 
 #: Ratio between the largest and the smallest set size of a band.
@@ -189,35 +189,14 @@ def _linked(lengths: np.ndarray, members: np.ndarray, percent: int) -> np.ndarra
 
 def _comparer(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by ``unit``, and a unit may go on in the next batch."""
-        waiting: list[pa.RecordBatch] = []
-
-        def links(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-            ids = pa.concat_arrays([r.column("id") for r in rows])
-            sets = pa.concat_arrays([r.column("members") for r in rows])
-            units = np.concatenate([r.column("unit").to_numpy() for r in rows])
+        for rows in whole_units(batches):
+            ids, sets, units = rows.column("id"), rows.column("members"), rows.column("unit").to_numpy()
             lengths, members = pc.list_value_length(sets).to_numpy(), sets.flatten().to_numpy()
-            ends, begins = np.cumsum(lengths), np.flatnonzero(np.diff(units, prepend=units[0] - 1))
-            firsts = [low + _linked(lengths[low:high], members[ends[low] - lengths[low]:ends[high - 1]], percent)
-                      for low, high in zip(begins, [*begins[1:], len(units)])]
-            first = np.concatenate(firsts)
+            ends, begins = np.cumsum(lengths), unit_starts(units)
+            first = np.concatenate([low + _linked(lengths[low:high], members[ends[low] - lengths[low]:ends[high - 1]], percent)
+                                    for low, high in zip(begins[:-1], begins[1:])])
             other = np.flatnonzero(first != np.arange(len(first)))
-            return pa.RecordBatch.from_arrays([ids.take(pa.array(other)), ids.take(pa.array(first[other]))], ["a", "b"])
-
-        for batch in batches:
-            if not len(batch):
-                continue
-            units = batch.column("unit").to_numpy()
-            last = int(np.searchsorted(units, units[-1]))
-            if last:
-                yield links([*waiting, batch.slice(0, last)])
-                waiting = []
-            elif waiting and waiting[-1].column("unit")[0].as_py() != units[-1]:
-                yield links(waiting)
-                waiting = []
-            waiting.append(batch.slice(last))
-        if waiting:
-            yield links(waiting)
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(other)), ids.take(pa.array(first[other]))], ["a", "b"])
     return compared
 
 

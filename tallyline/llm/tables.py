@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +43,34 @@ def likely_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     bits = (keys.groupBy(cell(F.col(key)).alias("_cell")).agg(F.bit_or(bit(F.col(key))).alias("_bits")))
     return (df.withColumn("_cell", cell(F.col(column))).join(F.broadcast(bits), "_cell")
             .where(F.col("_bits").bitwiseAND(bit(F.col(column))) != 0).drop("_cell", "_bits"))
+
+
+def hash_sample(df: DataFrame, id_column: str, rows: int) -> DataFrame:
+    """About ``rows`` rows, or all if there are fewer: those whose ids have the smallest hashes, so the same on every run."""
+    rank = F.xxhash64(F.col(id_column), F.lit(5))
+    last = df.select(rank.alias("rank")).orderBy("rank").limit(rows).agg(F.max("rank")).first()[0]
+    return df.where(rank <= F.lit(last)) if last is not None else df.limit(0)
+
+
+def whole_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches anew so that all rows of one ``unit`` come together; a unit must fit in memory."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        units = batch.column("unit").to_numpy()
+        last = int(np.searchsorted(units, units[-1]))
+        if last:
+            yield pa.concat_batches([*waiting, batch.slice(0, last)])
+            waiting = []
+        elif waiting and waiting[-1].column("unit")[0].as_py() != units[-1]:
+            yield pa.concat_batches(waiting)
+            waiting = []
+        waiting.append(batch.slice(last))
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def unit_starts(units: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and the end."""
+    return np.append(np.flatnonzero(np.diff(units, prepend=units[0] - 1)), len(units))
