@@ -87,7 +87,7 @@ class RandomStrings:
 
 
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Strings labelled by the fixed patterns: values that they match are secrets, other long words are not."""
+    """Strings labelled by the fixed patterns: values that they match are secrets, other long words may be ordinary."""
     for batch in batches:
         for text in batch.column("text").to_pylist():
             text = text or ""
@@ -102,10 +102,12 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fitted(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> RandomStrings:
     """Fit the models on strings from ``SAMPLE_DOCUMENTS`` documents, the same ones on every run.
 
-    Strings from a seeded generator over letters and digits join the secrets, so that a corpus without any works too.
+    A long word counts as ordinary if it is found in several documents, since unknown secrets rarely are. Strings from a
+    seeded generator over letters and digits join the secrets, so that a corpus without any works too.
     """
     rows = (hash_sample(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "id", SAMPLE_DOCUMENTS)
-            .select("text").mapInArrow(_labelled, "string string, random boolean").toPandas())
+            .select("text").mapInArrow(_labelled, "string string, random boolean")
+            .groupBy("string", "random").count().where("random OR count > 1").orderBy("string").toPandas())
     letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
     generated = ["".join(s) for s in np.random.default_rng(11).choice(letters, (2000, 32))]
     return RandomStrings([*rows["string"][rows["random"]], *generated], rows["string"][~rows["random"]])
