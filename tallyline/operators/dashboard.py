@@ -5,6 +5,9 @@ Panels take the warehouse events and a ``FilterSet``. Small results reach the dr
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,23 +106,19 @@ def preview_events(events: DataFrame, fs: FilterSet = NO_FILTER,
 # treats all events of one cube cell alike, so the cube answers every filter exactly, and its size is
 # bounded by the calendar and the value domains rather than by the number of events.
 FILTERS_PER_PASS = 64
-MAX_SAVED_FILTERS = 10000
-MAX_AMOUNT_BOUNDS = 512
 
 
-def _amount_cell(bounds: list[float]) -> Column:
-    """Position of the amount among the sorted distinct bounds: 2 * (bounds below) + (equals a bound).
+def _with_amount_cell(events: DataFrame, bounds: list[float]) -> DataFrame:
+    """Add ``cell``, the position of the amount among the sorted distinct bounds, found by binary search.
 
-    Two amounts with the same position compare the same way with every bound, so they pass or fail every
-    amount range alike. With too many bounds the amount itself is the cell.
+    Each bound is a cell of its own, up to the next larger double. Two amounts of one cell compare the same way
+    with every bound, so they pass or fail every amount range alike.
     """
-    x = F.col("amount").cast("double")
-    if len(bounds) > MAX_AMOUNT_BOUNDS:
-        return F.col("amount").cast("string")
-    below = F.lit(0)
-    for b in bounds:
-        below = below + F.when(x > F.lit(b), F.lit(1)).otherwise(F.lit(0))
-    return (below * 2 + F.when(x.isin(bounds), F.lit(1)).otherwise(F.lit(0))).cast("string") if bounds else F.lit("")
+    if not bounds:
+        return events.withColumn("cell", F.lit(0.0))
+    splits = sorted({-math.inf, math.inf, *bounds, *(math.nextafter(b, math.inf) for b in bounds)})
+    search = Bucketizer(splits=splits, inputCol="_amount", outputCol="cell", handleInvalid="keep")
+    return search.transform(events.withColumn("_amount", F.col("amount").cast("double")))
 
 
 def kpi_by_saved_filter(spark: SparkSession, events: DataFrame, filters: DataFrame) -> DataFrame:
@@ -128,17 +127,15 @@ def kpi_by_saved_filter(spark: SparkSession, events: DataFrame, filters: DataFra
     One scan of the events builds the cube (combined map-side, so only partial cells are shuffled); each
     filter is then a handful of conditional sums over the small cube, ``FILTERS_PER_PASS`` filters per pass.
     """
-    rows = filters.orderBy("filter_id").limit(MAX_SAVED_FILTERS + 1).collect()
-    if len(rows) > MAX_SAVED_FILTERS:
-        raise ValueError(f"more than {MAX_SAVED_FILTERS} saved filters")
+    rows = filters.orderBy("filter_id").collect()
     schema = ("filter_id bigint, total_events bigint, completed bigint, failed bigint, pending bigint, "
               "total_volume double")
     if not rows:
         return spark.createDataFrame([], schema)
     sets = [(row["filter_id"], FilterSet.from_mapping(row)) for row in rows]
     bounds = sorted({b for _, fs in sets for b in (fs.amount_min, fs.amount_max) if b is not None})
-    cube = (events.groupBy("source_system", "payment_type", "status", "currency",
-                           F.to_date("event_timestamp").alias("event_date"), _amount_cell(bounds).alias("cell"))
+    cube = (_with_amount_cell(events, bounds).groupBy("source_system", "payment_type", "status", "currency",
+                           F.to_date("event_timestamp").alias("event_date"), "cell")
             .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("volume"), F.min("amount").alias("amount"))
             .withColumn("day_start", F.col("event_date").cast("timestamp")))
     if len(sets) > FILTERS_PER_PASS:

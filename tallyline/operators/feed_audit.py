@@ -38,11 +38,9 @@ def _audit_one(raw: DataFrame, spec: FeedSpec) -> DataFrame:
         _cell(spec.amount).alias("raw_amount"),
         raw_status.alias("raw_status"),
         map_words(raw_status, spec.status_words).alias("status"),
-        # Payload identity as 96 bits (xxhash64 and murmur3 over the cells): distinct payloads are only
-        # compared within one source event, so a collision is practically impossible, and the shuffle carries
-        # 12 bytes per row instead of the whole payload text.
-        F.struct(F.xxhash64(*[_cell(c) for c in payload]).alias("h64"),
-                 F.hash(*[_cell(c) for c in payload]).alias("h32")).alias("payload"),
+        # Payload identity: SHA-256 of the cells as a JSON array, so the shuffle carries 32 bytes per row instead
+        # of the whole payload text.
+        F.unhex(F.sha2(F.to_json(F.array(*[_cell(c) for c in payload])), 256)).alias("payload"),
         landed.alias("landed_at"),
     )
 

@@ -104,7 +104,8 @@ def _date_conditions(fs: FilterSet, ts_col: str) -> list[Column]:
     if lo > hi:
         return [F.lit(False)]
     ts = F.col(ts_col)
-    return [ts >= _day_start(lo), ts < _day_start(hi + dt.timedelta(days=1))]
+    until = [ts < _day_start(hi + dt.timedelta(days=1))] if hi < dt.date.max else []  # no day follows the last one
+    return [ts >= _day_start(lo), *until]
 
 
 _AMOUNT_LIMIT = 1e13  # beyond this a double cannot pin down the fourth decimal; skip the pre-filter

@@ -9,8 +9,6 @@ from .. import schema as S
 from ..sources.feeds import FEEDS
 
 METADATA_PREFIX = "metadata__"
-# Metadata keys are a small vocabulary; a larger count means the map is being misused for payload.
-MAX_METADATA_KEYS = 1000
 
 
 def metadata_keys(events: DataFrame) -> list[str]:
@@ -24,10 +22,7 @@ def metadata_keys(events: DataFrame) -> list[str]:
     loaded = F.col("loaded_at") if "loaded_at" in events.columns else F.lit(None).cast("timestamp")
     entries = events.select(loaded.alias("loaded_at"), feed_rank.alias("feed_rank"),
                             F.posexplode(F.map_keys("metadata")).alias("pos", "key"))
-    firsts = (entries.groupBy("key").agg(F.min(F.struct("loaded_at", "feed_rank", "pos")).alias("first"))
-              .limit(MAX_METADATA_KEYS + 1).collect())
-    if len(firsts) > MAX_METADATA_KEYS:
-        raise ValueError(f"more than {MAX_METADATA_KEYS} distinct metadata keys")
+    firsts = (entries.groupBy("key").agg(F.min(F.struct("loaded_at", "feed_rank", "pos")).alias("first")).collect())
     ordered = sorted(firsts, key=lambda r: (r["first"]["loaded_at"] is not None, r["first"]["loaded_at"],
                                             r["first"]["feed_rank"], r["first"]["pos"], r["key"]))
     return [r["key"] for r in ordered]

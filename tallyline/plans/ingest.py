@@ -17,6 +17,7 @@ from .. import schema as S
 from ..operators.contracts import upgrade_with_records
 from ..operators.normalize import normalize_all, split_rejects, split_valid
 from ..sinks.writers import sink_dead_letter, sink_parquet, sink_table, write_table
+from ..sources.feeds import FEEDS
 
 STATS_SCHEMA = T.StructType([
     T.StructField("total", T.LongType()),
@@ -68,6 +69,9 @@ def ingest_feeds(spark: SparkSession, raws: dict[str, DataFrame], paths: IngestP
     leaves table, export and dead letters unchanged, because event ids derive from the source keys and
     every output is replaced.
     """
+    missing = [spec.source_system for spec in FEEDS if spec.source_system not in raws]
+    if missing:
+        raise ValueError(f"no rows given for the feeds {', '.join(missing)}")
     annotated = normalize_all(raws, keep_record=True).withColumn("_valid", F.size("error_codes") == 0)
     counts = Observation("ingest")
     staged_rows = annotated.observe(counts, F.count(F.lit(1)).alias("total"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from ..operators import reconcile as RC
 from ..operators import reports as R
 from ..operators import sketches as K
 from ..operators.filters import NO_FILTER, FilterSet, filter_events
-from ..session import checkpoint_root, ensure_utc, fresh_workspace
+from ..session import ensure_utc, fresh_workspace
 from ..sinks import writers as W
 from ..sources import tables as T
 from ..sources.feeds import BILLS, CARDS, FEEDS, TRANSFERS, read_feed_table
@@ -41,14 +42,13 @@ def feeds(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def judged_feeds(spark: SparkSession, tables_dir: str, keep_record: bool = False) -> DataFrame:
-    """Every feed row normalised and judged, checkpointed to the shared folder.
+    """Every feed row normalised and judged, ready to be split by its codes in the same pass.
 
-    Splitting rows by their codes right after normalising would make Catalyst push the split condition
-    below the projections and inline every parsing step into it; materialising the judged rows first keeps
-    the plan small, and the checkpoint also cuts the lineage back to the raw feeds.
+    Catalyst would push the split condition below the projections and inline every parsing step into it. It
+    doesn't push conditions on what ``inline`` returns, so the judged row passes through that.
     """
-    checkpoint_root(spark)
-    return N.normalize_all(feeds(spark, tables_dir), keep_record=keep_record).checkpoint()
+    judged = N.normalize_all(feeds(spark, tables_dir), keep_record=keep_record)
+    return judged.select(F.inline(F.array(F.struct(*judged.columns))))
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -277,7 +277,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, fs: FilterSet = NO_F
     return RP.dashboard_refresh(spark, events(spark, tables_dir), fs, fresh_workspace(spark, "dashboard_refresh"))
 
 
-def adhoc_sql(spark: SparkSession, tables_dir: str, sql_text: str = RP.DEFAULT_ADHOC_SQL) -> DataFrame:
+def adhoc_sql(spark: SparkSession, tables_dir: str, sql_text: str | None = None) -> DataFrame:
     return RP.adhoc_sql(spark, events(spark, tables_dir), sql_text)
 
 
@@ -386,8 +386,14 @@ def transfer_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the warehouse, then score the valid events of the feeds."""
-    model = M.train_failure_risk(events(spark, tables_dir))
+    """Train on the warehouse, then score the valid events of the feeds with the saved model.
+
+    A fitted model still holds the session through its training summary and can't always be sent to tasks; one
+    that was saved and loaded has no summary.
+    """
+    path = f"{fresh_workspace(spark, 'failure_risk_model')}/model"
+    M.train_failure_risk(events(spark, tables_dir)).save(path)
+    model = PipelineModel.load(path)
     new_events = N.split_valid(judged_feeds(spark, tables_dir))
     return M.score_failure_risk(model, new_events)
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from ..operators import dashboard as D
 from ..operators.filters import NO_FILTER, FilterSet, filter_events, predicate
-from ..operators.reports import NAMED_REPORTS
+from ..operators.reports import NAMED_REPORTS, avg_amount_by_type
 from ..sinks.writers import sink_filtered_csv, sink_run_report
 from .ingest import IngestPaths, ingest_feeds
 
@@ -23,10 +23,6 @@ REPORT_COUNT_SCHEMA = T.StructType([T.StructField("report", T.StringType()),
 
 EVENTS_VIEW = "events"
 
-# The default ad-hoc query: count and rounded average amount per payment type over all events.
-DEFAULT_ADHOC_SQL = ("SELECT payment_type, COUNT(*) AS cnt, ROUND(AVG(amt), 2) AS avg_amt "
-                     "FROM events GROUP BY payment_type ORDER BY cnt DESC")
-
 
 # Independent small jobs (reports, panels) are submitted from a few threads at once; Spark schedules
 # concurrent jobs of one application side by side, so short jobs overlap instead of queueing.
@@ -75,16 +71,22 @@ def register_events_view(events: DataFrame) -> None:
     D.events_view(events).createOrReplaceTempView(EVENTS_VIEW)
 
 
-def adhoc_sql(spark: SparkSession, events: DataFrame, sql_text: str = DEFAULT_ADHOC_SQL) -> DataFrame:
+def adhoc_sql(spark: SparkSession, events: DataFrame, sql_text: str | None = None) -> DataFrame:
     """Run a user's read-only SQL query on the unfiltered ``events`` view; return its rows or its error.
 
     The text is first planned with ``DESCRIBE QUERY``, which accepts a single query and refuses commands,
-    inserts and DDL, so nothing is executed eagerly before the check. This is a guard, not a sandbox.
+    inserts and DDL, so nothing is executed eagerly before the check. This is a guard, not a sandbox. The query
+    then runs once without output, so that errors in the data are returned too. Without a text, the answer is the
+    average amount per payment type.
     """
+    if sql_text is None:
+        return avg_amount_by_type(events)
     register_events_view(events)
     try:
         spark.sql(f"DESCRIBE QUERY {sql_text}").collect()
-        return spark.sql(sql_text)
+        answer = spark.sql(sql_text)
+        answer.write.format("noop").mode("overwrite").save()
+        return answer
     except Exception as exc:  # the error is the user's answer
         message = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
         return spark.createDataFrame([(message,)], "error string")

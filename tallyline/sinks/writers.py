@@ -95,13 +95,14 @@ def sink_dead_letter(rejects: DataFrame, path: str) -> DataFrame:
 def sink_filtered_csv(filtered: DataFrame, path: str) -> DataFrame:
     """Export rows with all columns as headed CSV; metadata becomes JSON text.
 
-    Texts are quoted with doubled quotes, so commas, quotes and newlines survive; a null is an empty cell
+    Texts are quoted with doubled quotes, so commas, quotes, newlines and outer spaces survive; a null is an empty cell
     and '' a quoted empty string, and both read back as they were. Read back with the stated types.
     """
     spark = filtered.sparkSession
     cols = [F.to_json(F.col(c)).alias(c) if dtype.startswith("map") else F.col(c) for c, dtype in filtered.dtypes]
     out = filtered.select(*cols)
-    options = {"header": "true", "escape": '"', "timestampFormat": CSV_TIMESTAMP_FORMAT}
+    options = {"header": "true", "escape": '"', "timestampFormat": CSV_TIMESTAMP_FORMAT,
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     out.write.mode("overwrite").options(**options).csv(path)
     return spark.read.schema(out.schema).options(multiLine="true", nullValue=CSV_READ_NULL, **options).csv(path)
 

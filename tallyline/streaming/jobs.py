@@ -15,6 +15,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,7 +77,10 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH, T.LongType())])
     try:
         return spark.read.schema(full).format(fmt).load(path)
-    except Exception:  # nothing has been written yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # Nothing has been written yet.
         return spark.createDataFrame([], full)
 
 
