@@ -156,7 +156,8 @@ def shared_members(lengths: np.ndarray, members: np.ndarray) -> np.ndarray:
     order = np.argsort(members, kind="stable")
     members, owner = members[order], owner[order]
     _, starts, counts = np.unique(members, return_index=True, return_counts=True)
-    for times in range(2, CROWD + 1):  # members of few sets, pair by pair
+    few = counts[counts <= CROWD]
+    for times in np.flatnonzero(np.bincount(few, minlength=2)[2:]) + 2:  # members of few sets, pair by pair
         at = starts[counts == times]
         for i in range(times):
             for j in range(i + 1, times):
