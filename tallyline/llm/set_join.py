@@ -5,7 +5,8 @@ possible members are dealt by a hash into more segments than that, the two sets
 with fewer segments, they differ in one segment by at most one member. Each set therefore emits signatures: for some
 segments that of its part, for others also those of its part with any one member left out. How many segments there are
 and which kind they get is chosen for each band of set sizes by a cost model. Larger sets emit a few signatures more than
-they must, and then have to share as many more, which few do by chance. The sets of these candidates are compared exactly.
+they must, and then have to share as many more, which few do by chance. Pairs that differ in too many members by a short
+digest are left out, and the sets of the others are compared exactly.
 """
 
 from __future__ import annotations
@@ -110,6 +111,33 @@ def signatures(members: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
+def parities(members: np.ndarray) -> np.ndarray:
+    """For each of about as many bits as there are members, whether an odd number of members falls on it.
+
+    A member that only one of two sets has changes one bit, so sets differ in as many members as bits, or more. There are
+    a power of two of 64-bit words; the halves of a longer digest, joined by exclusive or, give the next shorter one.
+    """
+    bits = 64 << max(0, (len(members) - 1) // 64).bit_length()
+    counts = np.bincount((mixed(members, 103) % np.uint64(bits)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.uint64)
+
+
+def likely_linked(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` without those whose sizes or parities show that they are less than ``percent`` similar."""
+    facts = profiles.select("id", "size", "parities")
+    both = (pairs.join(facts.select(F.col("id").alias("a"), F.struct("size", "parities").alias("one")), "a")
+            .join(facts.select(F.col("id").alias("b"), F.struct("size", "parities").alias("two")), "b")
+            .select("a", "b", F.least("one", "two").alias("small"), F.greatest("one", "two").alias("large"))
+            .where(f"100 * small.size >= {percent} * large.size"))
+    apart = F.expr("""
+        CASE WHEN size(large.parities) > 2 * size(small.parities) THEN 0L
+             ELSE aggregate(transform(small.parities, (word, i) -> bit_count(word ^ large.parities[i] ^ IF(
+                                size(large.parities) > size(small.parities), large.parities[i + size(small.parities)], 0L))),
+                            0L, (total, n) -> total + n) END""")
+    return (both.select("a", "b", (F.col("small.size") + F.col("large.size")).alias("members"), apart.alias("apart"))
+            .where(f"100 * (members - apart) >= {percent} * (members + apart)").select("a", "b").distinct())
+
+
 def _sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     values, begins = shingles(*hashed_words(texts, fold_case=True), width)
     for low, high in zip(begins[:-1], begins[1:]):
@@ -126,16 +154,17 @@ def _profiler(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]],
     def profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sizes, first, second, marks = [], [], [], []
+                sizes, first, second, digests, marks = [], [], [], [], []
                 for members in _sets(part.column("text"), width):
                     sizes.append(len(members))
                     first.append(np.sum(mixed(members, 101), dtype=np.uint64))
                     second.append(np.sum(mixed(members, 102), dtype=np.uint64))
+                    digests.append(parities(members))
                     marks.append(signatures(members, percent))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(sizes, pa.int64()), pa.array(np.array(first, np.uint64).view(np.int64)),
-                     pa.array(np.array(second, np.uint64).view(np.int64)), _lists(marks)],
-                    ["id", "size", "digest_a", "digest_b", "signatures"])
+                     pa.array(np.array(second, np.uint64).view(np.int64)), _lists(digests), _lists(marks)],
+                    ["id", "size", "digest_a", "digest_b", "parities", "signatures"])
     return profiles
 
 
@@ -217,7 +246,7 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     profiles = written(texts.mapInArrow(_profiler(width, percent), f"id {kind}, size long, digest_a long, digest_b long, "
-                                                                   "signatures array<long>"), folder, "profiles")
+                                                                   "parities array<long>, signatures array<long>"), folder, "profiles")
     filled = profiles.where("size > 0 AND id IS NOT NULL")
 
     same = ["size", "digest_a", "digest_b"]
@@ -235,7 +264,8 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     spare = F.col("signature").bitwiseAND(1) == 1
     pairs = (few.select("signature", F.col("id").alias("a")).join(few.select("signature", F.col("id").alias("b")), "signature")
              .where("a < b").groupBy("a", "b").agg(F.count_if(spare).alias("spare"), F.count_if(~spare).alias("other"))
-             .where(f"spare > {SPARE} OR other > 0")
+             .where(f"spare > {SPARE} OR other > 0").select("a", "b"))
+    pairs = (likely_linked(pairs, filled, percent)
              .select(F.xxhash64("a", "b").alias("unit"), F.explode(F.array("a", "b")).alias("id")))
 
     # The texts of a crowded signature are compared with all that share such a signature with its smallest id.

@@ -76,6 +76,22 @@ def test_similar_texts_match_brute_force(spark, width, percent):
     assert got == {i: (len(sets[i]), first[i]) for i in range(len(sets))}
 
 
+def test_pairs_of_linked_sets_pass_the_digests(spark):
+    rng = np.random.default_rng(3)
+    rows, linked, far = [], [], []
+    for pair, (size, extra) in enumerate([(60, 6), (64, 7), (64, 0), (500, 50), (512, 56), (513, 9), (1000, 111), (5, 0)]):
+        small = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        large = np.concatenate([small, rng.integers(0, 1 << 63, extra, dtype=np.uint64)])
+        other = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        for k, members in enumerate((small, large, other)):
+            rows.append((3 * pair + k, len(members), set_join.parities(members).view(np.int64).tolist()))
+        linked.append((3 * pair, 3 * pair + 1))
+        far.append((3 * pair, 3 * pair + 2))
+    profiles = spark.createDataFrame(rows, "id long, size long, parities array<long>")
+    kept = set_join.likely_linked(spark.createDataFrame(linked + far, "a long, b long"), profiles, 90)
+    assert sorted(map(tuple, kept.collect())) == linked
+
+
 def test_similar_vectors_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(40, 16))
