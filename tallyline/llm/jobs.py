@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_workspace
 from ..sources.tables import read_table
-from . import (curriculum, piece_sampling, quality_model, quality_rules, secrets, set_join, token_counts, url_filter,
-               vector_join, warc)
+from . import (curriculum, packing, piece_sampling, quality_model, quality_rules, secrets, set_join, token_alignment,
+               token_counts, url_filter, vector_join, warc, whitening)
 
 #: Texts of more tokens than this don't fit in one training sequence.
 TOKEN_LIMIT = 4096
@@ -21,6 +21,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_level_model() -> str:
+    """The byte-level BPE in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all pages as WARC archives, read them back and describe each page's record."""
     pages = read_table(spark, tables_dir, "pages")
@@ -90,3 +95,24 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     plan = curriculum.curriculum(read_table(spark, tables_dir, "documents"), ["doc_id"])
     return (plan.select("document.doc_id", "size", "source_size", "target", "taken", "positions")
             .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates in the 16 strongest components of all distinct embeddings, each with unit variance.
+
+    ``deviation`` is null if it needs more than 64 bits.
+    """
+    found = whitening.whitened(read_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the pieces of every document lie in training sequences that all hold the same mix of sources."""
+    pieces = packing.packed(read_table(spark, tables_dir, "documents"), byte_level_model())
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a SentencePiece model match in every document."""
+    return token_alignment.linked_tokens(read_table(spark, tables_dir, "documents"), byte_level_model(), piece_model())
