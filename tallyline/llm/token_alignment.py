@@ -11,6 +11,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -81,8 +82,7 @@ class Aligner:
         self.b_words = Vocabulary([bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                                    for i, p in enumerate(pieces)])
         self.pairs = self._possible_pairs()
-        self.a_text = [(f"{i},", f"{i}|") for i in range(len(self.a_words.tokens))]
-        self.b_text = [(f"{i},", f"{i};") for i in range(len(pieces))]
+        self.written = [f"{i}{end}" for i in range(len(spelled)) for end in ",|"] + [f"{i}{end}" for i in range(len(pieces)) for end in ",;"]
         self.parts = PartTable(self._learn, self._forget)
         self._forget()
 
@@ -112,18 +112,21 @@ class Aligner:
     def _learn_some(self, parts: list[str]) -> None:
         data, begins = text_bytes(pa.array(parts))
         of_a = self.a.encode_batch(parts, add_special_tokens=False)
-        a_ids, a_counts = np.array([i for e in of_a for i in e.ids], np.int64), np.array([len(e) for e in of_a])
-        spans = np.array([s for e in of_a for s in e.offsets], np.int64).reshape(-1, 2)
+        a_counts = np.fromiter(map(len, of_a), np.int64, len(parts))
+        a_ids = np.fromiter(chain.from_iterable(e.ids for e in of_a), np.int64, a_counts.sum())
+        spans = np.fromiter(chain.from_iterable(chain.from_iterable(e.offsets for e in of_a)), np.int64, 2 * len(a_ids))
         # From characters of a part to bytes of all parts.
         letters = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-        spans = letters[spans + np.repeat(np.searchsorted(letters, begins[:-1]), a_counts)[:, None]]
+        spans = letters[spans.reshape(-1, 2) + np.repeat(np.searchsorted(letters, begins[:-1]), a_counts)[:, None]]
         a_ends = byte_ends(spans[:, 0], spans[:, 1], self.a_words.lengths[a_ids])
 
         # The model puts a space before what it encodes. Behind a letter, the part keeps its own.
-        of_b = [e.pieces[1:] for e in self.b.encode(["a" + part for part in parts], return_type="proto", num_threads=1)]
-        b_ids, b_counts = np.array([p.id for e in of_b for p in e], np.int64), np.array([len(e) for e in of_b])
-        spans = np.array([(p.begin - 1, p.end - 1) for e in of_b for p in e], np.int64).reshape(-1, 2)
-        spans = spans + np.repeat(begins[:-1], b_counts)[:, None]
+        of_b = [e.pieces for e in self.b.encode(["a" + part for part in parts], return_type="proto", num_threads=1)]
+        b_counts = np.fromiter(map(len, of_b), np.int64, len(parts))
+        found = np.fromiter((x for e in of_b for p in e for x in (p.id, p.begin, p.end)), np.int64, 3 * b_counts.sum()).reshape(-1, 3)
+        found = np.delete(found, np.cumsum(b_counts) - b_counts, axis=0)
+        b_counts -= 1
+        b_ids, spans = found[:, 0], found[:, 1:] - 1 + np.repeat(begins[:-1], b_counts)[:, None]
         b_ends = byte_ends(spans[:, 0], spans[:, 1], self.b_words.lengths[b_ids])
 
         usable = self._gives_back(self.a_words, a_ids, a_counts, data, begins) & self._gives_back(self.b_words, b_ids, b_counts, data, begins)
@@ -137,14 +140,15 @@ class Aligner:
         self.usable = np.append(self.usable, usable)
         self.counts = np.concatenate([self.counts, np.stack(
             [np.bincount(a_part, minlength=len(parts)), np.bincount(b_part, minlength=len(parts)), groups], axis=1)])
-        a_text = [self.a_text[i][last] for i, last in zip(a_ids.tolist(), np.isin(a_ends, both).tolist())]
-        b_text = [self.b_text[i][last] for i, last in zip(b_ids.tolist(), np.isin(b_ends, both).tolist())]
-        texts: list[list[str]] = [[] for _ in parts]
-        a_from = b_from = 0
-        for part, a_to, b_to in zip(a_part[a_last].tolist(), (a_last + 1).tolist(), (b_last + 1).tolist()):
-            texts[part] += a_text[a_from:a_to] + b_text[b_from:b_to]
-            a_from, b_from = a_to, b_to
-        self.text += ["".join(text) for text in texts]
+
+        # The tokens of a group in order: those of A, then those of B. What follows a token depends on where it stands.
+        a_written, b_written = 2 * a_ids, 2 * (b_ids + len(self.a_words.tokens))
+        a_written[a_last] += 1
+        b_written[b_last] += 1
+        order = np.argsort(np.concatenate([2 * np.searchsorted(both, a_ends), 2 * np.searchsorted(both, b_ends) + 1]), kind="stable")
+        texts = list(map(self.written.__getitem__, np.concatenate([a_written, b_written])[order].tolist()))
+        ends = np.cumsum(np.bincount(a_part, minlength=len(parts)) + np.bincount(b_part, minlength=len(parts))).tolist()
+        self.text += ["".join(texts[low:high]) for low, high in zip([0, *ends], ends)]
 
     @staticmethod
     def _gives_back(words: Vocabulary, ids: np.ndarray, counts: np.ndarray, data: np.ndarray, begins: np.ndarray) -> np.ndarray:
