@@ -10,6 +10,9 @@ own output); parsing adapts to the column types, so applying an upgrade twice eq
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +26,29 @@ def empty_metadata() -> Column:
     return F.create_map().cast("map<string,string>")
 
 
+@dataclass(frozen=True)
+class ExtraRule:
+    """A rule added to the contract by its user: ``broken_if`` is an SQL condition over the columns of a record. A condition that
+    nulls leave undecided isn't broken."""
+
+    code: str
+    broken_if: str
+
+    def __post_init__(self) -> None:
+        if not self.code or "," in self.code:
+            raise ValueError(f"an error code is a word without commas, not {self.code!r}")
+
+
+#: Payment type of each source system.
+SYSTEM_TYPES = dict(zip(S.SOURCE_SYSTEMS, S.PAYMENT_TYPES))
+
+#: Rules that most teams want on top of version 2: a customer that can be told, and a payment type that fits its source.
+CUSTOMER_BLANK = ExtraRule("customer_blank", "trim(customer_id) = ''")
+SYSTEM_TYPE_MISMATCH = ExtraRule("system_type_mismatch", " OR ".join(
+    f"(source_system = '{system}' AND payment_type IN ({', '.join(repr(t) for t in S.PAYMENT_TYPES if t != own)}))"
+    for system, own in SYSTEM_TYPES.items()))
+
+
 class UnknownContractVersion(ValueError):
     """Raised before any work when a caller asks for a contract version that is not registered."""
 
@@ -79,14 +105,15 @@ def contract_codes(df: DataFrame, version: int) -> Column:
     return codes(*_rules(df, version))
 
 
-def _judge(records: DataFrame, version: int) -> DataFrame:
+def _judge(records: DataFrame, version: int, extra: Sequence[ExtraRule] = ()) -> DataFrame:
     prepared = _prepared(records)
+    rules = _rules(prepared, version) + [(rule.code, F.expr(rule.broken_if)) for rule in extra]
     out = prepared.select(
         _col(records, "event_id")[0].alias("event_id"),
         _col(records, "source_system")[0].alias("source_system"),
         _col(records, "source_event_id")[0].alias("source_event_id"),
         _col(records, "schema_version", T.IntegerType())[0].cast("int").alias("schema_version"),
-        contract_codes(prepared, version).alias("error_codes"),
+        codes(*rules).alias("error_codes"),
     )
     return out.withColumn("valid", F.size("error_codes") == 0)
 
@@ -101,6 +128,12 @@ def validate_v2(records: DataFrame) -> DataFrame:
     return _judge(records, 2)
 
 
+def validate_declared_rules(records: DataFrame, extra: Sequence[ExtraRule] = (CUSTOMER_BLANK, SYSTEM_TYPE_MISMATCH)) -> DataFrame:
+    """Judge every record by the version-2 rules and by rules of the caller's own, in any order. Rules that share a code are
+    one rule, broken if either is."""
+    return _judge(records, 2, extra)
+
+
 def check_version(version: int) -> int:
     if version not in S.REGISTERED_VERSIONS:
         raise UnknownContractVersion(f"no contract registered for version {version}; "

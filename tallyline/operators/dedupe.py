@@ -7,6 +7,8 @@ per key: a source event repeated very often costs no more than one that appears
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,20 +36,15 @@ def delivery_order() -> list[Column]:
             F.to_json("metadata")]
 
 
-def delivery_order_struct() -> Column:
-    """The delivery order as one comparable struct (nulls compare lowest)."""
-    return F.struct(*[c.alias(f"k{i}") for i, c in enumerate(delivery_order())])
-
-
-def latest_delivery(valid: DataFrame) -> DataFrame:
+def latest_delivery(valid: DataFrame, keys: Sequence[str] = SOURCE_KEY) -> DataFrame:
     """Per source key, the latest-landed valid row; equal landing times keep the greater status."""
-    w = Window.partitionBy(*SOURCE_KEY).orderBy(*[c.desc_nulls_last() for c in delivery_order()])
+    w = Window.partitionBy(*keys).orderBy(*[c.desc_nulls_last() for c in delivery_order()])
     return valid.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def earliest_delivery(valid: DataFrame) -> DataFrame:
+def earliest_delivery(valid: DataFrame, keys: Sequence[str] = SOURCE_KEY) -> DataFrame:
     """Per source key, the earliest-landed valid row; equal landing times keep the lower status."""
-    w = Window.partitionBy(*SOURCE_KEY).orderBy(*[c.asc_nulls_first() for c in delivery_order()])
+    w = Window.partitionBy(*keys).orderBy(*[c.asc_nulls_first() for c in delivery_order()])
     return valid.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 

@@ -14,12 +14,17 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_root
 
 
-def completed_transfer_pairs(events: DataFrame) -> DataFrame:
-    """(sender, receiver) of every completed transfer whose two ids are present and not empty."""
+def completed_transfers(events: DataFrame) -> DataFrame:
+    """Every completed transfer whose two ids are present and not empty, with ``src`` (sender) and ``dst`` (receiver)."""
     return (events.where((F.col("payment_type") == "transfer") & (F.col("status") == "completed")
                          & F.col("customer_id").isNotNull() & (F.col("customer_id") != "")
                          & F.col("counterparty_id").isNotNull() & (F.col("counterparty_id") != ""))
-            .select(F.col("customer_id").alias("src"), F.col("counterparty_id").alias("dst")))
+            .withColumns({"src": F.col("customer_id"), "dst": F.col("counterparty_id")}))
+
+
+def completed_transfer_pairs(events: DataFrame) -> DataFrame:
+    """Sender and receiver of every completed transfer."""
+    return completed_transfers(events).select("src", "dst")
 
 
 def _nodes(pairs: DataFrame) -> DataFrame:

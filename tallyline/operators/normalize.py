@@ -55,7 +55,7 @@ def normalize_feed(raw: DataFrame, spec: FeedSpec, keep_record: bool = False) ->
         _cell(spec.counterparty_id).alias("_cp_id"),
         _cell(spec.counterparty_name).alias("_cp_name"),
         _cell(spec.amount).alias("_amount_text"),
-        upper_currency(_cell(spec.currency)).alias("_currency"),
+        upper_currency(_cell(spec.currency) if spec.currency else F.lit(spec.fixed_currency)).alias("_currency"),
         _cell(spec.time).alias("_time_text"),
         map_words(_cell(spec.status), spec.status_words).alias("_status"),
         _cell(spec.method).alias("_method"),

@@ -66,14 +66,15 @@ def failure_rate_daily_by_source(events: DataFrame) -> DataFrame:
             .orderBy("event_date", "source_system"))
 
 
-def _counterparty_rows(events: DataFrame) -> DataFrame:
+def counterparty_rows(events: DataFrame) -> DataFrame:
+    """The rows with a counterparty, labelled as ``counterparty``."""
     return (events.where(F.col("counterparty_name").isNotNull() | F.col("counterparty_id").isNotNull())
             .withColumn("counterparty", counterparty_label()))
 
 
 def top_counterparties(events: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` (counterparty, payment type) pairs with the largest exact total; ties by lower labels."""
-    agg = _counterparty_rows(events).groupBy("counterparty", "payment_type").agg(
+    agg = counterparty_rows(events).groupBy("counterparty", "payment_type").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("exact_total"))
     return (agg.orderBy(F.desc("exact_total"), "counterparty", "payment_type").limit(k)
             .select("counterparty", "payment_type", "txn_count",
@@ -85,7 +86,7 @@ def counterparty_activity(events: DataFrame) -> DataFrame:
 
     Distinct customers are counted in two levels: (label, type, customer) first, then (label, type).
     """
-    rows = _counterparty_rows(events)
+    rows = counterparty_rows(events)
     per_customer = rows.groupBy("counterparty", "payment_type", "customer_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").alias("total"),
@@ -104,6 +105,16 @@ def counterparty_activity(events: DataFrame) -> DataFrame:
              "customers", "total_amount", "completed_amount", "first_date", "last_date")
 
 
+def product_adoption_paths(events: DataFrame) -> DataFrame:
+    """In which order customers complete their first payment of each type, with the number of customers on each path and the
+    mean number of days from the first type to the second."""
+    adopted = events.where(is_completed()).groupBy("customer_id", "payment_type").agg(F.min("event_timestamp").alias("since"))
+    steps = adopted.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("since", "payment_type"))).alias("steps"))
+    second = F.unix_micros(F.try_element_at("steps", F.lit(2))["since"]) - F.unix_micros(F.col("steps")[0]["since"])
+    return (steps.groupBy(F.array_join("steps.payment_type", " > ").alias("path"))
+            .agg(F.count(F.lit(1)).alias("customers"), (F.avg(second) / 86_400_000_000).alias("avg_days_to_second")))
+
+
 def currency_breakdown(events: DataFrame) -> DataFrame:
     """Count, exact total, mean, min and max amount per currency; largest total first."""
     agg = events.groupBy("currency").agg(

@@ -15,9 +15,9 @@ from pyspark.sql import types as T
 
 from .. import schema as S
 from ..operators.contracts import upgrade_with_records
-from ..operators.normalize import normalize_all, split_rejects, split_valid
+from ..operators.normalize import normalize_all, normalize_feed, split_rejects, split_valid
 from ..sinks.writers import sink_dead_letter, sink_parquet, sink_table, write_table
-from ..sources.feeds import FEEDS
+from ..sources.feeds import FEEDS, FeedSpec
 
 STATS_SCHEMA = T.StructType([
     T.StructField("total", T.LongType()),
@@ -103,3 +103,17 @@ def ingest_contract_records(spark: SparkSession, records: DataFrame, paths: Inge
     if sink_table(valid, paths.table_name, paths.table, "overwrite"):
         return spark.table(paths.table_name).select(*S.CANONICAL_COLUMNS)
     return spark.createDataFrame([], S.CANONICAL_SCHEMA)
+
+
+def ingest_declared_feed(spark: SparkSession, raw: DataFrame, spec: FeedSpec, paths: IngestPaths, mode: str = "overwrite") -> DataFrame:
+    """Judge every row of a feed that the caller declared, load the valid ones and dead-letter the others.
+
+    Missing columns are found before anything is written. Rows are judged once, into a staged table that both outputs are taken
+    from. Returns that table: one canonical event with its error codes per raw row.
+    """
+    judged = normalize_feed(raw, spec, keep_record=True).withColumn("_valid", F.size("error_codes") == 0)
+    judged.write.mode("overwrite").partitionBy("_valid").parquet(paths.staging)
+    staged = spark.read.schema(judged.schema).parquet(paths.staging)
+    sink_dead_letter(staged.where(~F.col("_valid")), paths.dead_letters)
+    sink_table(split_valid(staged.where(F.col("_valid"))), paths.table_name, paths.table, mode)
+    return staged.select(*S.CANONICAL_COLUMNS, "error_codes")

@@ -9,8 +9,8 @@ folder and return what they wrote, read back. Jobs with a filter-set parameter u
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,16 +22,20 @@ from ..operators import feed_audit as A
 from ..operators import graph as G
 from ..operators import models as M
 from ..operators import normalize as N
+from ..operators import patterns as PT
+from ..operators import privacy as PV
 from ..operators import projections as P
 from ..operators import reconcile as RC
 from ..operators import reports as R
 from ..operators import sketches as K
+from ..operators import status_history as H
 from ..operators.filters import NO_FILTER, FilterSet, filter_events
 from ..session import ensure_utc, fresh_workspace
 from ..sinks import writers as W
 from ..sources import tables as T
 from ..sources.feeds import BILLS, CARDS, FEEDS, TRANSFERS, read_feed_table
 from . import ingest as I
+from . import replay as RE
 from . import reporting as RP
 
 
@@ -51,6 +55,11 @@ def judged_feeds(spark: SparkSession, tables_dir: str, keep_record: bool = False
     return judged.select(F.inline(F.array(F.struct(*judged.columns))))
 
 
+def valid_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every valid feed row with the time at which it landed."""
+    return judged_feeds(spark, tables_dir).where(F.size("error_codes") == 0).select(*S.CANONICAL_COLUMNS, "landed_at")
+
+
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.payment_events(spark, tables_dir)
 
@@ -386,17 +395,74 @@ def transfer_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failure_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Train on the warehouse, then score the valid events of the feeds with the saved model.
-
-    A fitted model still holds the session through its training summary and can't always be sent to tasks; one
-    that was saved and loaded has no summary.
-    """
-    path = f"{fresh_workspace(spark, 'failure_risk_model')}/model"
-    M.train_failure_risk(events(spark, tables_dir)).save(path)
-    model = PipelineModel.load(path)
+    """Train on the warehouse, then score the valid events of the feeds."""
+    model = M.train_failure_risk(events(spark, tables_dir))
     new_events = N.split_valid(judged_feeds(spark, tables_dir))
     return M.score_failure_risk(model, new_events)
 
 
 def customer_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.customer_segments(events(spark, tables_dir))
+
+
+# Patterns in time -----------------------------------------------------------------------------------------
+
+def customer_payment_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PT.customer_payment_bursts(events(spark, tables_dir))
+
+
+def double_charge_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PT.double_charge_candidates(events(spark, tables_dir))
+
+
+def failed_payment_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PT.failed_payment_recovery(events(spark, tables_dir))
+
+
+def daily_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PT.daily_volume_anomalies(events(spark, tables_dir))
+
+
+def transfer_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PT.transfer_rings(events(spark, tables_dir))
+
+
+def product_adoption_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.product_adoption_paths(events(spark, tables_dir))
+
+
+# Status over time -----------------------------------------------------------------------------------------
+
+def event_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the periods in which each source event had each status, and read them back."""
+    seen = H.observations(events(spark, tables_dir), valid_deliveries(spark, tables_dir))
+    return W.sink_parquet(H.status_periods(seen), f"{fresh_workspace(spark, 'event_status_history')}/history")
+
+
+def stuck_pending_payments(spark: SparkSession, tables_dir: str, reviewed_at: dt.datetime | None = None) -> DataFrame:
+    """Pending payments to chase, as of ``reviewed_at`` or else of the last time that anything landed or was loaded."""
+    if reviewed_at is None:
+        times = [feed.agg(F.max("landed_at")) for feed in feeds(spark, tables_dir).values()]
+        times.append(events(spark, tables_dir).agg(F.max("loaded_at")))
+        reviewed_at = max((t for df in times if (t := df.first()[0]) is not None), default=dt.datetime(1970, 1, 1))
+    return H.stuck_pending_payments(events(spark, tables_dir), valid_deliveries(spark, tables_dir), reviewed_at)
+
+
+# Rules, repairs and shared copies -------------------------------------------------------------------------
+
+def validate_declared_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.validate_declared_rules(records(spark, tables_dir))
+
+
+def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead-letter the feeds' rejected rows, then repair them and load those that pass."""
+    path = fresh_workspace(spark, "replay_dead_letters")
+    dead_letters = W.sink_dead_letter(N.split_rejects(judged_feeds(spark, tables_dir, keep_record=True)), f"{path}/dead_letters")
+    return RE.replay_dead_letters(spark, dead_letters, "replayed_" + path.rsplit("/", 1)[-1], f"{path}/table", f"{path}/remaining")
+
+
+def publish_pseudonymized(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Publish the warehouse without personal identifiers. Without a secret of the caller's, one is drawn that nobody keeps, so
+    the tokens of two runs don't match."""
+    shared = PV.pseudonymized(events(spark, tables_dir), secret or secrets.token_hex(32))
+    return W.sink_parquet(shared, f"{fresh_workspace(spark, 'publish_pseudonymized')}/shared")

@@ -1,14 +1,19 @@
 """Declarative specifications of the three product feeds, and their readers.
 
 A feed is described, not coded: which raw column fills which canonical field, how its time text is written
-and which status words it uses. Adding a fourth feed means adding one more ``FeedSpec``.
+and which status words it uses. A further feed is one more ``FeedSpec``, which its user can declare: ``declared_feed`` makes one
+from the columns it names, and ``read_declared_feed`` reads its files whatever the order of their columns.
 """
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import ensure_utc
@@ -25,7 +30,7 @@ class FeedSpec:
     source_id: str
     customer: str
     amount: str
-    currency: str
+    currency: str | None             # None: every payment is in ``fixed_currency``
     time: str
     time_format: str                 # "iso", "epoch_ms" or "day_first"
     status: str
@@ -34,6 +39,7 @@ class FeedSpec:
     metadata: tuple[str, ...]
     counterparty_id: str | None = None
     counterparty_name: str | None = None
+    fixed_currency: str | None = None
     landing_columns: tuple[str, ...] = field(default=("file_name", "landed_at"))
 
     @property
@@ -105,6 +111,22 @@ BILLS = FeedSpec(
     counterparty_name="biller_name",
 )
 
+
+def declared_feed(source_system: str, payment_type: str, *, source_id: str, customer: str, amount: str, time: str, status: str,
+                  status_words: dict[str, str], method: str, currency: str | None = None, fixed_currency: str | None = None,
+                  time_format: str = "iso", metadata: tuple[str, ...] = (), counterparty_id: str | None = None,
+                  counterparty_name: str | None = None) -> FeedSpec:
+    """A feed described by its user. Its files need the columns named here, in any order, and may have more."""
+    if (currency is None) == (fixed_currency is None):
+        raise ValueError("declare either the column of the currency or one currency for all payments")
+    named = [source_id, customer, counterparty_id, counterparty_name, amount, currency, time, status, method, *metadata]
+    return FeedSpec(source_system=source_system, payment_type=payment_type, table=source_system,
+                    columns=tuple(dict.fromkeys(c for c in named if c)), source_id=source_id, customer=customer, amount=amount,
+                    currency=currency, fixed_currency=fixed_currency, time=time, time_format=time_format, status=status,
+                    status_words=status_words, method=method, metadata=metadata, counterparty_id=counterparty_id,
+                    counterparty_name=counterparty_name)
+
+
 FEEDS: tuple[FeedSpec, ...] = (CARDS, TRANSFERS, BILLS)
 FEEDS_BY_SYSTEM = {f.source_system: f for f in FEEDS}
 
@@ -147,3 +169,32 @@ def read_feed_csv(spark: SparkSession, path: str, spec: FeedSpec, multi_line: bo
     df = reader.schema(schema).options(nullValue=CSV_READ_NULL, emptyValue="").csv(path)
     check_columns(df, spec)
     return df
+
+
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file`` and ``header``, its first line, for every file below ``path``. A file's beginning is read by one task, in order."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    return (lines.where("_metadata.file_block_start = 0").groupBy(F.col("_metadata.file_path").alias("file"))
+            .agg(F.first("value").alias("header")))
+
+
+def read_declared_feed(spark: SparkSession, path: str, spec: FeedSpec, multi_line: bool = True) -> DataFrame:
+    """Read all headed CSV files below ``path`` as strings, each bound by its own header.
+
+    Files whose headers are alike are read together, so there is one scan per order of columns, not per file. A file that lacks a
+    declared column stops the read before any row is used. Columns that aren't declared are left out, and an empty cell
+    reads as ''. Names of columns may not contain line breaks. The driver holds the list of files, as Spark itself does.
+    """
+    ensure_utc(spark)
+    layouts = _first_lines(spark, path).groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    if not layouts:
+        raise FileNotFoundError(f"no files of feed {spec.source_system!r} below {path}")
+    parts = []
+    for layout in sorted(layouts, key=lambda row: row["header"]):
+        header = next(csv.reader([layout["header"].removeprefix("\ufeff")]))
+        schema = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        rows = (spark.read.schema(schema).options(header=True, escape='"', multiLine=multi_line, mode="FAILFAST", nullValue=CSV_READ_NULL,
+                                                  emptyValue="").csv(sorted(map(unquote, layout["files"]))))
+        check_columns(rows, spec)
+        parts.append(rows.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in spec.columns]))
+    return reduce(DataFrame.unionAll, parts)

@@ -5,27 +5,29 @@ run, in micro-batches, and stops; run it on a schedule or switch the trigger to
 continuous job. Progress lives in the checkpoint folder, so a stopped or failed job resumes where it was.
 
 Sinks are written per micro-batch with ``foreachBatch`` into ``batch_id=<n>`` folders that a retried batch
-overwrites, which makes every sink exactly-once. Stateful jobs emit only the groups a batch changed (update
-mode) into such a change log; the current result is the newest change of each group.
+overwrites, which makes every sink exactly-once. Jobs that keep a current result merge each micro-batch into a
+``StateTable``, so a run reads the current rows of the keys that changed and never the history.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
-from ..operators.dedupe import delivery_order_struct
+from ..operators.dedupe import SOURCE_KEY, earliest_delivery, latest_delivery
 from ..operators.normalize import normalize_feed
 from ..sinks.writers import DEAD_LETTER_SCHEMA
 from ..sources.feeds import FEEDS
 from .sources import feed_streams, union_all
+from .state import StateTable
 
 BATCH = "batch_id"
 
@@ -57,8 +59,10 @@ def annotated_stream(spark: SparkSession, landing_root: str, max_files_per_trigg
 
 
 def valid_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 500) -> DataFrame:
+    """The valid rows. Spark would push the condition below the parsing steps and repeat them in it, but not below ``inline``."""
     annotated = annotated_stream(spark, landing_root, max_files_per_trigger)
-    return annotated.where(F.size("error_codes") == 0).select(*S.CANONICAL_COLUMNS, "landed_at")
+    judged = annotated.select(F.inline(F.array(F.struct(*annotated.columns))))
+    return judged.where(F.size("error_codes") == 0).select(*S.CANONICAL_COLUMNS, "landed_at")
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -84,12 +88,6 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         return spark.createDataFrame([], full)
 
 
-def latest_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest change of every key from an update-mode change log (one row per key and batch)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc())
-    return changes.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", BATCH)
-
-
 # Ingest ---------------------------------------------------------------------------------------------------
 
 def _ingest_batch(batch: DataFrame, batch_id: int, paths: StreamPaths) -> None:
@@ -120,14 +118,22 @@ def stream_dead_letters(spark: SparkSession, out_root: str) -> DataFrame:
     return read_batches(spark, StreamPaths(out_root).out("dead_letters"), DEAD_LETTER_SCHEMA, "json").drop(BATCH)
 
 
-# Stateful aggregates --------------------------------------------------------------------------------------
+# Current results ------------------------------------------------------------------------------------------
+
+def _merge_batches(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame, int], object]) -> None:
+    """Call ``merge`` with every micro-batch, kept at hand while it is used more than once."""
+    def merged(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merge(batch, batch_id)
+        finally:
+            batch.unpersist()
 
-def _changelog(agg: DataFrame, path: str, checkpoint: str) -> None:
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: _write_batch(df, path, bid))
-    _run(writer, checkpoint)
+    _run(stream.writeStream.foreachBatch(merged), checkpoint)
 
 
-DAILY_VOLUME_STATE = T.StructType([
+VOLUME_KEYS = ["payment_date", "payment_type", "currency"]
+VOLUME_STATE = T.StructType([
     T.StructField("payment_date", T.DateType()), T.StructField("payment_type", T.StringType()),
     T.StructField("currency", T.StringType()), T.StructField("txn_count", T.LongType()),
     T.StructField("exact_total", T.DecimalType(28, 4)),
@@ -138,20 +144,26 @@ def stream_daily_volume(spark: SparkSession, landing_root: str, out_root: str, m
                         ) -> DataFrame:
     """Daily count and exact total per payment type and currency, kept current as files land.
 
-    No watermark: a late row updates its own day however late it lands. The state holds one small row per
-    (day, type, currency), so it stays bounded by the calendar, not by the data volume.
+    A late row updates its own day however late it lands. The table holds one small row per (day, type, currency), so it is
+    bounded by the calendar, not by the data volume.
     """
     paths = StreamPaths(out_root)
-    valid = valid_stream(spark, landing_root, max_files_per_trigger)
-    agg = (valid.groupBy(F.to_date("event_timestamp").alias("payment_date"), "payment_type", "currency")
-           .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("exact_total")))
-    _changelog(agg, paths.out("changes"), paths.checkpoint)
-    current = latest_changes(read_batches(spark, paths.out("changes"), DAILY_VOLUME_STATE),
-                             ["payment_date", "payment_type", "currency"])
-    return current.select("payment_date", "payment_type", "currency", "txn_count",
-                          F.col("exact_total").cast("double").alias("total_amount"))
+    state = StateTable(spark, paths.out("daily_volume"), VOLUME_STATE, VOLUME_KEYS, buckets=1)
+
+    def total(rows: DataFrame, by: list[str]) -> DataFrame:
+        return rows.groupBy(*by).agg(F.sum("txn_count").alias("txn_count"),
+                                     F.sum("exact_total").cast("decimal(28,4)").alias("exact_total"))
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        counted = (batch.groupBy(F.to_date("event_timestamp").alias("payment_date"), "payment_type", "currency")
+                   .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("exact_total")))
+        state.merge(counted, batch_id, total)
 
+    _merge_batches(valid_stream(spark, landing_root, max_files_per_trigger), paths.checkpoint, merge)
+    return state.current().select(*VOLUME_KEYS, "txn_count", F.col("exact_total").cast("double").alias("total_amount"))
+
+
+ALERT_KEYS = ["source_system", "window_start"]
 ALERT_STATE = T.StructType([
     T.StructField("source_system", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("total", T.LongType()), T.StructField("failed", T.LongType()),
@@ -166,79 +178,57 @@ def stream_failure_alerts(spark: SparkSession, landing_root: str, out_root: str,
                           min_rate: float = 0.25, max_files_per_trigger: int = 500) -> DataFrame:
     """Alerts for (source system, UTC hour) groups whose failure rate crosses ``min_rate``.
 
-    Hourly counts are kept per group without a watermark, so late rows count toward their own hour. Each
-    micro-batch also writes the groups that cross the threshold in that batch to ``alerts``. Returns the
-    groups above the threshold now.
+    Late rows count toward their own hour. A group is written to ``alerts`` by the micro-batch that takes it over the threshold,
+    and again only if it has been below since. Returns the groups above the threshold now.
     """
     paths = StreamPaths(out_root)
-    valid = valid_stream(spark, landing_root, max_files_per_trigger)
-    agg = (valid.groupBy("source_system", F.window("event_timestamp", "1 hour").start.alias("window_start"))
-           .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == "failed").alias("failed")))
-
-    def emit(df: DataFrame, batch_id: int) -> None:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _write_batch(df, paths.out("changes"), batch_id)
-            _write_batch(df.where(_alert_condition(min_total, min_rate)), paths.out("alerts"), batch_id)
-        finally:
-            df.unpersist()
-
-    _run(agg.writeStream.outputMode("update").foreachBatch(emit), paths.checkpoint)
-    current = latest_changes(read_batches(spark, paths.out("changes"), ALERT_STATE), ["source_system", "window_start"])
-    return (current.where(_alert_condition(min_total, min_rate))
-            .select("source_system", "window_start", "total", "failed",
-                    (F.col("failed") / F.col("total")).alias("failure_rate")))
+    state = StateTable(spark, paths.out("failure_rates"), ALERT_STATE, ALERT_KEYS, buckets=1)
+    over = _alert_condition(min_total, min_rate)
 
+    def total(rows: DataFrame, by: list[str]) -> DataFrame:
+        return rows.groupBy(*by).agg(F.sum("total").alias("total"), F.sum("failed").alias("failed"))
 
-# Keeping one row per source event -------------------------------------------------------------------------
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        counted = (batch.groupBy("source_system", F.window("event_timestamp", "1 hour").start.alias("window_start"))
+                   .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == "failed").alias("failed")))
+        before, after = state.merge(counted, batch_id, total)
+        _write_batch(after.where(over).join(before.where(over), ALERT_KEYS, "left_anti"), paths.out("alerts"), batch_id)
 
-EVENT_STATE_FIELDS = S.CANONICAL_FIELDS + [("landed_at", T.TimestampType())]
-EVENT_STATE = T.StructType([T.StructField(n, t) for n, t in EVENT_STATE_FIELDS])
-_KEY = ["source_system", "source_event_id"]
+    _merge_batches(valid_stream(spark, landing_root, max_files_per_trigger), paths.checkpoint, merge)
+    return state.current().where(over).select(*ALERT_KEYS, "total", "failed", (F.col("failed") / F.col("total")).alias("failure_rate"))
 
 
-STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-IN_MEMORY_STATE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+def stream_alerts(spark: SparkSession, out_root: str) -> DataFrame:
+    """Every alert that was raised, with the micro-batch that raised it and the counts at that time."""
+    return read_batches(spark, StreamPaths(out_root).out("alerts"), ALERT_STATE)
 
 
-def _disk_backed_state(spark: SparkSession) -> None:
-    """Keep per-key state in RocksDB (on local disk, checkpointed) unless the session chose a provider.
-
-    State that holds one row per source event grows with history; the default provider keeps it all in
-    executor memory. The provider is recorded in each query's checkpoint, so existing queries keep theirs.
-    """
-    if spark.conf.get(STATE_PROVIDER, IN_MEMORY_STATE) == IN_MEMORY_STATE:
-        spark.conf.set(STATE_PROVIDER, ROCKSDB_STATE)
+EVENT_STATE = T.StructType([T.StructField(n, t) for n, t in [*S.CANONICAL_FIELDS, ("landed_at", T.TimestampType())]])
 
 
-def _keep_one_per_key(spark: SparkSession, landing_root: str, out_root: str, earliest: bool,
+def _keep_one_per_key(spark: SparkSession, landing_root: str, out_root: str, winner: Callable[[DataFrame, list[str]], DataFrame],
                       max_files_per_trigger: int) -> DataFrame:
     paths = StreamPaths(out_root)
-    _disk_backed_state(spark)
-    valid = valid_stream(spark, landing_root, max_files_per_trigger)
-    row = F.struct(*[F.col(n) for n, _ in EVENT_STATE_FIELDS])
-    order = delivery_order_struct()
-    pick = F.min_by(row, order) if earliest else F.max_by(row, order)
-    agg = valid.groupBy(*_KEY).agg(pick.alias("row")).select("row.*")
-    _changelog(agg, paths.out("changes"), paths.checkpoint)
-    return latest_changes(read_batches(spark, paths.out("changes"), EVENT_STATE), _KEY)
+    state = StateTable(spark, paths.out("events"), EVENT_STATE, list(SOURCE_KEY))
+    _merge_batches(valid_stream(spark, landing_root, max_files_per_trigger), paths.checkpoint,
+                   lambda batch, batch_id: state.merge(batch, batch_id, winner))
+    return state.current()
 
 
 def stream_dedupe_events(spark: SparkSession, landing_root: str, out_root: str, max_files_per_trigger: int = 500
                          ) -> DataFrame:
     """Each source event once: its earliest-landed valid row (equal times: the lower status).
 
-    Seen keys are kept in the state store across micro-batches and restarts, so repeats and re-sends are
-    dropped however late they arrive.
+    Events seen before are in the table across micro-batches and restarts, so repeats and re-sends are dropped however late
+    they arrive.
     """
-    return _keep_one_per_key(spark, landing_root, out_root, True, max_files_per_trigger)
+    return _keep_one_per_key(spark, landing_root, out_root, earliest_delivery, max_files_per_trigger)
 
 
 def stream_status_upsert(spark: SparkSession, landing_root: str, out_root: str, max_files_per_trigger: int = 500
                          ) -> DataFrame:
     """The latest state of every source event: its latest-landed valid row (equal times: greater status)."""
-    return _keep_one_per_key(spark, landing_root, out_root, False, max_files_per_trigger)
+    return _keep_one_per_key(spark, landing_root, out_root, latest_delivery, max_files_per_trigger)
 
 
 # Late-row quarantine --------------------------------------------------------------------------------------
