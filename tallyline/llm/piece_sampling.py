@@ -23,15 +23,23 @@ from .words import mixed, slices, text_bytes
 LONGEST_WORD = 240
 #: Log weight of a single byte, far below any piece: used where no piece fits.
 BYTE_WEIGHT = -40.0
-SLICE = 1 << 22
+#: Bytes of text encoded at once. The work arrays take about a hundred times as much.
+SLICE = 1 << 20
 _SLOTS = 1 << 20
 
 
+_STEPS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
 def _hash_steps(n: int) -> tuple[np.ndarray, np.ndarray]:
-    base = 0xD1342543DE82EF95
-    up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)
-    up[:1] = down[:1] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    """The first powers of the hash's base and of its inverse, made once for the longest text so far."""
+    if len(_STEPS[0]) < n:
+        base = 0xD1342543DE82EF95
+        for k, factor in enumerate((base, pow(base, -1, 1 << 64))):
+            powers = np.full(max(n, SLICE + (SLICE >> 3)), factor, np.uint64)
+            powers[0] = 1
+            _STEPS[k] = np.cumprod(powers, dtype=np.uint64)
+    return _STEPS[0][:n], _STEPS[1][:n]
 
 
 class PieceSampler:
@@ -168,6 +176,7 @@ class PieceSampler:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], dtype=np.uint64)])
         hashes = mixed((sums[starts + lengths] - sums[starts]) * down[starts], 2)
         _, some, kind = np.unique(hashes, return_index=True, return_inverse=True)
+        del sums, hashes
         lattice = self._lattice(data, starts[some], lengths[some])
 
         text_of = np.searchsorted(offsets, starts, side="right") - 1
