@@ -34,15 +34,21 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take documents as often as their source's target asks, in training order; one taken twice comes up twice."""
+    """Take documents as often as their source's target asks; one taken twice comes up twice.
+
+    Rows are sorted by ``position``, the time in training at which they come up. It stays as a column, since files read back
+    later come in any order.
+    """
     plan = curriculum.curriculum(docs, docs.columns)
     taken = plan.select("document", F.explode("positions").alias("position"))
-    return taken.orderBy("position", "document.doc_id").select("document.*")
+    return taken.orderBy("position", "document.doc_id").select("document.*", "position")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of every text, in a sampled segmentation."""
-    return piece_sampling.sampled_pieces(docs, jobs.piece_model())
+    """The piece ids of every text, in a sampled segmentation, with its ``position`` in training if it has one. A document that comes
+    up again is cut in another way."""
+    use = F.struct(*[c for c in ("doc_id", "position") if c in docs.columns])
+    return piece_sampling.sampled_pieces(docs.withColumn("use", use), jobs.piece_model(), id_column="use").select("use.*", "pieces")
 
 
 STAGES = [
