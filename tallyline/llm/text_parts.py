@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Parts known to a table before it starts afresh, and characters of a part, on average, that this allows for.
-KEPT_PARTS = 700_000
+KEPT_PARTS = 500_000
 KEPT_CHARACTERS = 12 * KEPT_PARTS
 #: A space before other white space: such texts need the exact rule, in others every space begins a part.
 SPACED_OUT = r" [\s\v\x1c-\x1f\x{85}\p{Z}]"
