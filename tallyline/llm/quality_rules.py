@@ -39,7 +39,7 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``document`` (the whole row), ``text`` (null: empty), ``words`` and the measures of each text.
 
     ``n_repeat_words`` counts the words that lie in a window of three words found twice or more in the text. Windows are
-    sorted by hash with their position in the low bits, so that equal ones stand next to each other.
+    sorted by their 64-bit hashes, so that equal ones stand next to each other.
     """
     text, words = F.col("text"), F.col("words")
     df = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"),
@@ -48,15 +48,13 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     df = df.select("*", F.size(words).cast("long").alias("n_words"), lines.alias("lines"),
                    F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                   (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-                   F.length(F.bin(F.size(words))).alias("bits"))
+                   (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"))
     df = df.withColumn("windows", F.expr("""
         CASE WHEN n_words >= 3 THEN sort_array(transform(sequence(0, CAST(n_words AS INT) - 3),
-             i -> shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), bits) | CAST(i AS BIGINT))) END"""))
+             i -> struct(xxhash64(words[i], words[i + 1], words[i + 2]) AS hash, i AS place))) END"""))
     df = df.withColumn("repeated", F.expr("""
-        transform(filter(windows, (w, i) -> shiftright(w ^ get(windows, i - 1), bits) = 0
-                                         OR shiftright(w ^ get(windows, i + 1), bits) = 0),
-            w -> w & (shiftleft(1L, bits) - 1))"""))
+        transform(filter(windows, (w, i) -> w.hash = get(windows, i - 1).hash OR w.hash = get(windows, i + 1).hash),
+            w -> w.place)"""))
     return df.select(
         "document", "text", "words", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
