@@ -20,10 +20,10 @@ from ..schema import AMOUNT_INTEGER_DIGITS, AMOUNT_SCALE, AMOUNT_TYPE
 NUMERAL_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z"
 
 # ISO 8601 as accepted: yyyy-MM-dd, optionally 'T' or ' ' and HH:mm[:ss[.fff|.ffffff]], optionally followed
-# by 'Z' or an offset +HH:MM / -HH:MM. A time without a zone is read as UTC. Year 0000 does not exist.
+# by 'Z' or an offset +HH:MM / -HH:MM of less than a day. A time without a zone is read as UTC. Year 0000 does not exist.
 ISO_PATTERN = (
     r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.(?:[0-9]{6}|[0-9]{3}))?)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+    r"(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.(?:[0-9]{6}|[0-9]{3}))?)?(?:Z|[+-](?:[01][0-9]|2[0-3]):[0-5][0-9])?)?\z"
 )
 
 # Epoch milliseconds: optional minus sign and digits.
@@ -137,14 +137,16 @@ def with_amount(df: DataFrame, text: str, prefix: str) -> DataFrame:
 def parse_iso_timestamp(text: Column) -> Column:
     """ISO 8601 text to a UTC instant; null when the shape or the date is invalid.
 
-    The shape is checked once; Spark's timestamp cast then does the conversion (naive times in the session
-    zone, which the engine pins to UTC). The cast needs seconds before a zone, so they are added when absent.
+    The shape is checked once. Spark's timestamp cast then converts the local time as UTC (the session zone is pinned to that),
+    and the offset is taken off afterwards, since the cast knows none beyond 18 hours. The cast needs seconds before a 'Z'.
     """
-    zone_after_minutes = F.substring(text, 17, 1).isin("Z", "+", "-")
-    completed = F.when(zone_after_minutes,
-                       F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 1 << 30))
-                       ).otherwise(text)
-    return F.when(text.rlike(ISO_PATTERN), completed.try_cast(T.TimestampType()))
+    offset = (F.length(text) > 16) & F.substring(text, -6, 1).isin("+", "-")
+    local = F.when(offset, F.substring(text, F.lit(1), F.length(text) - 6)).otherwise(text)
+    local = F.when(F.substring(text, 17, 1) == "Z", F.concat(F.substring(text, 1, 16), F.lit(":00Z"))).otherwise(local)
+    instant = F.when(text.rlike(ISO_PATTERN), local.try_cast(T.TimestampType()))
+    minutes = F.substring(text, -5, 2).try_cast("int") * 60 + F.substring(text, -2, 2).try_cast("int")
+    ahead = F.when(F.substring(text, -6, 1) == "+", minutes).otherwise(-minutes).cast("long")
+    return F.when(offset, F.timestamp_micros(F.unix_micros(instant) - ahead * 60_000_000)).otherwise(instant)
 
 
 def timestamp_or_parse_iso(col: Column, data_type: T.DataType) -> Column:

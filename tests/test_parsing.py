@@ -73,6 +73,9 @@ def test_null_amount_text_gives_nulls(spark):
 ISO_CASES = [
     ("2025-03-01T09:15:00Z", dt.datetime(2025, 3, 1, 9, 15, tzinfo=UTC)),
     ("2025-03-01T01:15:00+03:00", dt.datetime(2025, 2, 28, 22, 15, tzinfo=UTC)),
+    ("2025-03-01T01:15+19:00", dt.datetime(2025, 2, 28, 6, 15, tzinfo=UTC)),
+    ("2025-03-01T01:15:00.500-23:59", dt.datetime(2025, 3, 2, 1, 14, 0, 500000, tzinfo=UTC)),
+    ("2025-03-01T01:15:00+24:00", None),
     ("2025-03-01T09:15:00-02:30", dt.datetime(2025, 3, 1, 11, 45, tzinfo=UTC)),
     ("2025-03-01T09:15:00", dt.datetime(2025, 3, 1, 9, 15, tzinfo=UTC)),
     ("2025-03-01 09:15:00", dt.datetime(2025, 3, 1, 9, 15, tzinfo=UTC)),
