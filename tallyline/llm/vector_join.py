@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import fresh_workspace
 from .components import connected_components
@@ -91,18 +92,19 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             codes = buckets(unit, groups) if len(unit) else np.zeros((0, 1), np.uint64)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(unit) + 1, dtype=np.int32) * codes.shape[1]),
                                              pa.array(codes.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([left.column("id").take(pa.array(rows)), lists], ["id", "buckets"])
+            yield pa.RecordBatch.from_arrays([*left.take(pa.array(rows)).columns, lists], [*left.schema.names, "buckets"])
             common = int(np.bincount(lengths.to_numpy()).argmax())
             left = left.filter(pc.not_equal(lengths, common))
 
 
 def _comparer(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Counts and links of each unit. A pair that shares several buckets counts in the one with the lowest number."""
+        """Counts and links of each unit. A pair that shares several buckets counts in the one with the lowest number, and as
+        often as the other vector has copies."""
         for rows in whole_units(batches):
             ids, begins = rows.column("id"), unit_starts(rows.column("unit").to_numpy())
             parts, across = rows.column("part").to_numpy(), rows.column("across").to_numpy(zero_copy_only=False)
-            bucket = rows.column("bucket").to_numpy()
+            bucket, copies = rows.column("bucket").to_numpy(), rows.column("copies").to_numpy()
             counts, first = np.zeros(len(rows), np.int64), np.arange(len(rows))
             for low, high in zip(begins[:-1], begins[1:]):
                 unit, good = _matrix(rows.column("vector").slice(low, high - low))
@@ -116,7 +118,8 @@ def _comparer(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                     one, two = codes[good[a[k:k + (1 << 16)]]], codes[good[b[k:k + (1 << 16)]]]
                     shared = (one[:, :, :, None] == two[:, :, None, :]).any(axis=3)
                     lowest = np.where(shared, one, np.iinfo(np.int64).max).min(axis=(1, 2))
-                    np.add.at(counts, low + good[a[k:k + (1 << 16)]], lowest == bucket[low])
+                    np.add.at(counts, low + good[a[k:k + (1 << 16)]],
+                              np.where(lowest == bucket[low], copies[low + good[b[k:k + (1 << 16)]]], 0))
                 label = np.arange(len(unit))
                 np.fill_diagonal(linked, True)
                 while not np.array_equal(label, new := np.where(linked, label, len(label)).min(axis=1, initial=len(label))):
@@ -136,15 +139,22 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     ``kept`` (it is that one). Cosines are computed in double precision, so no link is false; one is missed if the vectors
     share no bucket, which at a cosine of 0.98 happens to fewer than one pair in a thousand. Null, zero and non-finite
     vectors, those with null components and those without a group link with nothing. Ids must be unique to be counted apart.
+
+    Equal vectors of a group are linked whatever their number: one of them, that with the smallest id, is hashed and compared,
+    and counts as often as it has copies.
     """
     spark = vectors.sparkSession
     bound_batches(spark)
     folder = fresh_workspace(spark, "similar-vectors")
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).alias("vector"), F.col(group_column).alias("group"))
-    usable = rows.where("id IS NOT NULL AND vector IS NOT NULL AND group IS NOT NULL").select(
-        "id", "vector", F.xxhash64("group").alias("group"))
-    kind = rows.schema["id"].dataType.simpleString()
-    hashed = written(usable.mapInArrow(_hashed, f"id {kind}, buckets array<long>"), folder, "hashed")
+    # Two hashes name a vector within its group; rows that can't link have none.
+    usable = F.expr("id IS NOT NULL AND vector IS NOT NULL AND group IS NOT NULL")
+    rows = rows.select("id", "vector", F.xxhash64("group").alias("group"), F.when(usable, F.xxhash64("group", "vector")).alias("one"),
+                       F.when(usable, F.xxhash64(F.lit(1), "vector", "group")).alias("two"))
+    different = (rows.where("one IS NOT NULL").groupBy("one", "two", "group", "vector")
+                 .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
+    hashed = written(different.mapInArrow(_hashed, T.StructType([*different.schema.fields, T.StructField("buckets", T.ArrayType(T.LongType()))])),
+                     folder, "hashed")
 
     entries = hashed.select("id", F.explode(F.array_distinct("buckets")).alias("bucket"))
     met = written(entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), folder, "buckets")
@@ -155,13 +165,17 @@ def similar_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column
     units = (placed.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
              .select("id", "bucket", "part", (F.col("part") != other).alias("across"),
                      F.xxhash64("bucket", F.least("part", other), F.greatest("part", other)).alias("unit")))
-    full = units.join(hashed, "id").join(usable.select("id", "vector"), "id")
+    full = units.join(hashed.select("id", "vector", "copies", "buckets"), "id")
+    kind = rows.schema["id"].dataType.simpleString()
     found = written(full.repartition("unit").sortWithinPartitions("unit")
                     .mapInArrow(_comparer(least), f"id {kind}, links long, first {kind}"), folder, "links")
 
     counts = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(), f"{folder}/components")
+    linked = (hashed.select("id", "one", "two", "copies").join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
+              .select("one", "two", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                      F.coalesce("component_id", "id").alias("component_id")).where("n_links > 0"))
     component = F.coalesce("component_id", "id")
-    return (rows.select("id").join(counts, "id", "left").join(groups.withColumnRenamed("node", "id"), "id", "left")
-            .select(F.col("id").alias(id_column), F.coalesce("links", F.lit(0)).alias("n_links"),
+    return (rows.select("id", "one", "two").join(linked, ["one", "two"], "left")
+            .select(F.col("id").alias(id_column), F.coalesce("n_links", F.lit(0)).alias("n_links"),
                     component.alias("component_id"), (component == F.col("id")).alias("kept")))
