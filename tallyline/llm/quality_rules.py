@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
 
-#: Rows on which cost and selectivity of the rules are estimated. They only set the order in which rules run.
+#: Rows, about, on which cost and selectivity of the rules are estimated. They only set the order in which rules run.
 SAMPLE_ROWS = 1000
+#: Each rule is timed this often; the shortest time counts.
+TIMINGS = 3
 
 
 @dataclass(frozen=True)
@@ -63,17 +65,32 @@ def measured(docs: DataFrame, text_column: str = "text") -> DataFrame:
                   ELSE 0L END""").alias("n_repeat_words"))
 
 
+def sampled(docs: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """About ``rows`` rows from all over the table, drawn where they are read: no task gathers them."""
+    return docs.sample(min(1.0, rows / max(1, docs.count())), seed=3)
+
+
 def by_rejection_per_cost(sample: DataFrame, rules: tuple[Rule, ...]) -> list[Rule]:
-    """Order the rules by the share of the sample that each rejects per second it takes. ``sample`` is from ``measured``."""
+    """Order the rules by the share of the sample that each rejects per second it takes. ``sample`` is from ``measured``.
+
+    What a query over the sample takes without any rule is subtracted, or else the start of the job would hide the costs.
+    """
+    def timed(condition: str) -> tuple[int, float]:
+        query, times = sample.agg(F.count_if(F.expr(condition))), []
+        rejected = query.first()[0]
+        for _ in range(TIMINGS):
+            began = time.perf_counter()
+            query.first()
+            times.append(time.perf_counter() - began)
+        return rejected, min(times)
+
     sample = sample.persist()
     try:
-        rows = max(1, sample.count())
+        _, start = timed("text IS NULL")
         rates = {}
         for rule in rules:
-            query = sample.agg(F.count_if(F.expr(rule.rejects)))
-            query.first()
-            began = time.perf_counter()
-            rates[rule.name] = query.first()[0] / rows / (time.perf_counter() - began)
+            rejected, seconds = timed(rule.rejects)
+            rates[rule.name] = rejected / max(seconds - start, 1e-4)
         return sorted(rules, key=lambda rule: -rates[rule.name])
     finally:
         sample.unpersist()
@@ -91,11 +108,11 @@ def judged(docs: DataFrame, text_column: str = "text", rules: tuple[Rule, ...] =
     """Judge every text: ``document`` (the whole row), the measures, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated windows. ``kept``: neither that nor rejected by
-    a rule. Null and empty texts fail. The order of the rules, found on ``SAMPLE_ROWS`` rows, changes the time taken and
+    a rule. Null and empty texts fail. The order of the rules, found on about ``SAMPLE_ROWS`` rows, changes the time taken and
     never the verdict.
     """
     df = measured(docs, text_column)
-    order = by_rejection_per_cost(measured(docs.limit(SAMPLE_ROWS), text_column), rules)
+    order = by_rejection_per_cost(measured(sampled(docs), text_column), rules)
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return (df.withColumn("base_failed", failed)
             .withColumn("kept", F.when(F.col("base_failed"), F.lit(False)).otherwise(~_first_rejection(order)))
