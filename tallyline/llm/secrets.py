@@ -56,18 +56,17 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 class RandomStrings:
-    """Two first-order Markov models over ASCII characters, one of random strings, one of ordinary identifiers."""
+    """Two first-order Markov models over ASCII characters, one of random strings, one of ordinary identifiers.
 
-    def __init__(self, random: Iterable[str], ordinary: Iterable[str]):
+    Each is given by how often a character follows another, as a table of 128 by 128 counts.
+    """
+
+    def __init__(self, random: np.ndarray, ordinary: np.ndarray):
         self.ratio = self._log_chances(random) - self._log_chances(ordinary)
 
     @staticmethod
-    def _log_chances(strings: Iterable[str]) -> np.ndarray:
-        counts = np.full((128, 128), 0.1)
-        for string in strings:
-            codes = np.frombuffer(string.encode("ascii", "replace"), np.uint8)
-            np.add.at(counts, (codes[:-1], codes[1:]), 1)
-        return np.log(counts / counts.sum(axis=1, keepdims=True))
+    def _log_chances(counts: np.ndarray) -> np.ndarray:
+        return np.log((counts + 0.1) / (counts + 0.1).sum(axis=1, keepdims=True))
 
     def score(self, string: str) -> float:
         """Mean log-likelihood ratio of the string's steps; above 0: likelier random."""
@@ -86,31 +85,58 @@ class RandomStrings:
         return found
 
 
+def steps(strings: Iterable[str]) -> np.ndarray:
+    """How often each character follows each other one in the strings; characters outside ASCII count as a question mark."""
+    counts = np.zeros((128, 128), np.int64)
+    for string in strings:
+        codes = np.frombuffer(string.encode("ascii", "replace"), np.uint8)
+        np.add.at(counts, (codes[:-1], codes[1:]), 1)
+    return counts
+
+
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Strings labelled by the fixed patterns: values that they match are secrets, other long words may be ordinary."""
     for batch in batches:
         for text in batch.column("text").to_pylist():
             text = text or ""
-            spans = pattern_spans(text)
-            secrets = [text[value:end] for _, _, end, value in spans]
-            ordinary = {w for w in text.split() if len(w) >= 8 and w.isascii() and not any(s in w for s in secrets)}
-            rows = [(s, True) for s in secrets] + [(w, False) for w in sorted(ordinary)[:50]]
+            secrets = {text[value:end] for _, _, end, value in pattern_spans(text)}
+            ordinary = {w for w in text.split() if len(w) >= 8 and w.isascii()}
+            if secrets:
+                known = re.compile("|".join(map(re.escape, sorted(secrets))))
+                ordinary = {w for w in ordinary if not known.search(w)}
+            rows = [(s, True) for s in sorted(secrets)] + [(w, False) for w in sorted(ordinary)]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()),
                                               pa.array([r[1] for r in rows], pa.bool_())], ["string", "random"])
 
 
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The steps of all strings of a task, those of random ones apart."""
+    totals = np.zeros((2, 128, 128), np.int64)
+    for batch in batches:
+        random = batch.column("random").to_numpy(zero_copy_only=False)
+        for label in (0, 1):
+            totals[label] += steps(batch.column("string").filter(pa.array(random == label)).to_pylist())
+    places = np.flatnonzero(totals)
+    yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(totals.reshape(-1)[places])], ["place", "times"])
+
+
 def fitted(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> RandomStrings:
-    """Fit the models on strings from ``SAMPLE_DOCUMENTS`` documents, the same ones on every run.
+    """Fit the models on all strings of ``SAMPLE_DOCUMENTS`` documents, the same ones on every run.
 
     A long word counts as ordinary if it is found in several documents, since unknown secrets rarely are. Strings from a
-    seeded generator over letters and digits join the secrets, so that a corpus without any works too.
+    seeded generator over letters and digits join the secrets, so that a corpus without any works too. Only the counts of
+    steps between characters, at most 32,768 numbers, reach the driver.
     """
-    rows = (hash_sample(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "id", SAMPLE_DOCUMENTS)
-            .select("text").mapInArrow(_labelled, "string string, random boolean")
-            .groupBy("string", "random").count().where("random OR count > 1").orderBy("string").toPandas())
+    strings = (hash_sample(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")), "id", SAMPLE_DOCUMENTS)
+               .select("text").mapInArrow(_labelled, "string string, random boolean")
+               .groupBy("string", "random").count().where("random OR count > 1").select("string", "random"))
+    found = strings.mapInArrow(_counted, "place long, times long").groupBy("place").agg(F.sum("times").alias("times")).toPandas()
+    counts = np.zeros(2 * 128 * 128, np.int64)
+    counts[found["place"].to_numpy(np.int64)] = found["times"].to_numpy(np.int64)
+    ordinary, random = counts.reshape(2, 128, 128)
     letters = np.array(list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"))
     generated = ["".join(s) for s in np.random.default_rng(11).choice(letters, (2000, 32))]
-    return RandomStrings([*rows["string"][rows["random"]], *generated], rows["string"][~rows["random"]])
+    return RandomStrings(random + steps(generated), ordinary)
 
 
 def secret_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
