@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 #: A document is taken this often at most, so a source's target ends at this multiple of its size.
 MOST_REPEATS = 3
-#: Parts into which each source is dealt by a hash, to add up its sizes in parallel.
-PARTS = 1 << 12
+#: Each source is dealt by a hash into parts, to add up its sizes in parallel. If all documents had one source, about this many
+#: would be in a part.
+DOCUMENTS_PER_PART = 10_000
+FEWEST_PARTS = 64
 
 
 def source_targets(sizes: DataFrame) -> DataFrame:
@@ -55,9 +57,10 @@ def curriculum(docs: DataFrame, columns: list[str], id_column: str = "doc_id", s
     A null text counts 0 words; a document without words is planned like any other and adds nothing. Rows that share an
     id are planned one by one.
     """
+    parts_of_source = max(FEWEST_PARTS, docs.count() // DOCUMENTS_PER_PART)
     sized = docs.select(F.struct(*columns).alias("document"), docs[id_column].alias("id"), docs[source_column].alias("source"),
                         F.coalesce(F.regexp_count(docs[text_column], F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
-    sized = sized.withColumn("rank", F.xxhash64("id", F.lit(7))).withColumn("part", F.pmod("rank", F.lit(PARTS)))
+    sized = sized.withColumn("rank", F.xxhash64("id", F.lit(7))).withColumn("part", F.pmod("rank", F.lit(parts_of_source)))
     parts = sized.groupBy("source", "part").agg(F.sum("size").alias("size"))
     targets = source_targets(parts).withColumnRenamed("source", "of")
     offsets = parts.select(F.col("source").alias("of_source"), F.col("part").alias("of_part"), (F.sum("size").over(
