@@ -22,7 +22,7 @@ def _micros(span: dt.timedelta) -> int:
     return span // dt.timedelta(microseconds=1)
 
 
-def _part(micros: Column, length: int) -> Column:
+def time_part(micros: Column, length: int) -> Column:
     """Number of the time part of this length that holds an instant."""
     return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))
 
@@ -38,8 +38,8 @@ def customer_payment_bursts(events: DataFrame, span: dt.timedelta = dt.timedelta
     length = max(24 * width, 1)
     at = F.unix_micros("event_timestamp")
     instants = dedupe_reloads(events).groupBy("customer_id", at.alias("at")).agg(F.count(F.lit(1)).alias("n"))
-    parts = instants.withColumn("home", _part(F.col("at"), length)).withColumn(
-        "part", F.explode(F.sequence("home", _part(F.col("at") + width, length))))
+    parts = instants.withColumn("home", time_part(F.col("at"), length)).withColumn(
+        "part", F.explode(F.sequence("home", time_part(F.col("at") + width, length))))
     steps = parts.select("customer_id", "part", F.inline(F.array(
         F.struct(F.col("at"), F.col("n").alias("change"), F.when(F.col("part") == F.col("home"), F.col("n")).alias("own")),
         F.struct((F.col("at") + width).alias("at"), (-F.col("n")).alias("change"), F.lit(None).cast("bigint").alias("own")))))
@@ -77,7 +77,7 @@ def failed_payment_recovery(events: DataFrame, within: dt.timedelta = dt.timedel
     rows = counterparty_rows(dedupe_reloads(events)).where("status IN ('failed', 'completed')").select(
         "customer_id", "payment_type", "counterparty", "currency", "amount", F.unix_micros("event_timestamp").alias("at"),
         (F.col("status") == "failed").alias("failed"))
-    home = _part(F.col("at"), max(width, 1))
+    home = time_part(F.col("at"), max(width, 1))
     rows = rows.withColumn("part", F.explode(F.when(F.col("failed"), F.array(home)).otherwise(F.array(home, home - 1))))
     later = (Window.partitionBy("customer_id", "payment_type", "counterparty", "currency", "part").orderBy(F.desc("at"))
              .rangeBetween(Window.unboundedPreceding, -1))
@@ -156,7 +156,7 @@ def transfer_rings(events: DataFrame, within: dt.timedelta = dt.timedelta(days=7
     rows = legs.join(pairs, ["src", "dst", "currency"])
 
     key = ["currency", *names, "part"]
-    home = _part(F.col("at"), max(width, 1))
+    home = time_part(F.col("at"), max(width, 1))
     # A first transfer stands twice: when it happens, and when its time is over.
     none = F.lit(None).cast("bigint")
     rows = rows.select("currency", *names, F.inline(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import secrets
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,16 @@ from ..operators import projections as P
 from ..operators import reconcile as RC
 from ..operators import reports as R
 from ..operators import sketches as K
+from ..operators import statements as ST
 from ..operators import status_history as H
+from ..operators import tracing as TR
 from ..operators.filters import NO_FILTER, FilterSet, filter_events
 from ..session import ensure_utc, fresh_workspace
 from ..sinks import writers as W
 from ..sources import tables as T
 from ..sources.feeds import BILLS, CARDS, FEEDS, TRANSFERS, read_feed_table
 from . import ingest as I
+from . import repair as FX
 from . import replay as RE
 from . import reporting as RP
 
@@ -431,6 +435,14 @@ def product_adoption_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.product_adoption_paths(events(spark, tables_dir))
 
 
+def trace_funds(spark: SparkSession, tables_dir: str, suspects: Collection[str] = ("CUST-1000",)) -> DataFrame:
+    return TR.trace_funds(events(spark, tables_dir), suspects, fresh_workspace(spark, "trace_funds"))
+
+
+def customer_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.customer_statements(events(spark, tables_dir))
+
+
 # Status over time -----------------------------------------------------------------------------------------
 
 def event_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -461,6 +473,21 @@ def replay_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RE.replay_dead_letters(spark, dead_letters, "replayed_" + path.rsplit("/", 1)[-1], f"{path}/table", f"{path}/remaining")
 
 
+def gated_ingest(spark: SparkSession, tables_dir: str, most_rejected: str = "0.2") -> DataFrame:
+    """Load the feeds' deliveries, but hold back each one with too many bad rows."""
+    path = fresh_workspace(spark, "gated_ingest")
+    paths = I.IngestPaths.under(path, "gated_" + path.rsplit("/", 1)[-1])
+    judged = N.normalize_all(feeds(spark, tables_dir), keep_record=True)
+    return FX.gated_ingest(spark, judged, paths, f"{path}/quarantine", most_rejected)
+
+
+def backfill_days(spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2025, 2, 10), last: dt.date = dt.date(2025, 2, 16)) -> DataFrame:
+    """Store the warehouse by day, then replace the given days with what the feeds hold of them."""
+    path = f"{fresh_workspace(spark, 'backfill_days')}/warehouse"
+    W.export_by_date(events(spark, tables_dir).select(*S.CANONICAL_COLUMNS), path)
+    return FX.backfill_days(spark, N.split_valid(judged_feeds(spark, tables_dir)), path, first, last)
+
+
 def publish_pseudonymized(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Publish the warehouse without personal identifiers. Without a secret of the caller's, one is drawn that nobody keeps, so
     the tokens of two runs don't match."""
