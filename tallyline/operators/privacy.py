@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 #: Metadata that doesn't lead to a person: the merchant's category and the channel of the payment.
 SHARED_METADATA = ("mcc_code", "channel")
+ERASED = "ERASED"
 
 
 def id_token(customer: Column, secret: str) -> Column:
@@ -37,3 +39,28 @@ def pseudonymized(events: DataFrame, secret: str) -> DataFrame:
         "counterparty_name": F.when(~transfer, F.col("counterparty_name")),
         "metadata": shared,
     }).drop("source_event_id"))
+
+
+def expire_customers(events: DataFrame, after: dt.timedelta = dt.timedelta(days=60), as_of: dt.datetime | None = None) -> DataFrame:
+    """Every row, with the ids of customers without recent payments replaced by ``ERASED``.
+
+    A customer has expired if every payment, sent or received by transfer, is more than ``after`` older than ``as_of``, by default the
+    time of the latest payment. With the id of a receiver goes the name. Rows with a replaced id keep only ``SHARED_METADATA``. Nulls
+    stay null. Counts and sums don't change, and neither does anything in a second run.
+    """
+    transfer = F.col("payment_type") == "transfer"
+    ids = F.when(transfer, F.array("customer_id", "counterparty_id")).otherwise(F.array("customer_id"))
+    seen = events.select("event_timestamp", F.explode(ids).alias("_id")).where("_id IS NOT NULL")
+    last = F.lit(as_of) if as_of else F.lit(events.agg(F.max("event_timestamp")).first()[0]).cast("timestamp")
+    expired = seen.groupBy("_id").agg(F.max("event_timestamp").alias("_last")).where(F.col("_last") < last - F.lit(after)).select("_id")
+    senders, receivers = expired.withColumnRenamed("_id", "_sender"), expired.withColumnRenamed("_id", "_receiver")
+    marked = (events.join(senders, F.col("customer_id") == F.col("_sender"), "left")
+              .join(receivers, transfer & (F.col("counterparty_id") == F.col("_receiver")), "left"))
+    sender, receiver = F.col("_sender").isNotNull(), F.col("_receiver").isNotNull()
+    return marked.withColumns({
+        "customer_id": F.when(sender, ERASED).otherwise(F.col("customer_id")),
+        "counterparty_id": F.when(receiver, ERASED).otherwise(F.col("counterparty_id")),
+        "counterparty_name": F.when(~receiver, F.col("counterparty_name")),
+        "metadata": F.when(sender | receiver, F.map_filter("metadata", lambda key, value: key.isin(*SHARED_METADATA)))
+        .otherwise(F.col("metadata")),
+    }).select(*events.columns)

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 
 from .. import schema as S
 from ..operators import contracts as C
+from ..operators import currencies as CU
 from ..operators import dashboard as D
 from ..operators import dedupe as DD
 from ..operators import feed_audit as A
 from ..operators import graph as G
+from ..operators import history_features as HF
 from ..operators import models as M
 from ..operators import normalize as N
 from ..operators import patterns as PT
@@ -443,6 +445,18 @@ def customer_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.customer_statements(events(spark, tables_dir))
 
 
+def payment_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return HF.payment_history_features(events(spark, tables_dir))
+
+
+def convert_currencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the warehouse with amounts in dollars, and beside it a report of the currencies without a rate."""
+    path = fresh_workspace(spark, "convert_currencies")
+    converted = W.sink_parquet(CU.convert_currencies(events(spark, tables_dir)), f"{path}/converted")
+    W.sink_parquet(CU.currencies_without_rate(converted), f"{path}/without_rate")
+    return converted
+
+
 # Status over time -----------------------------------------------------------------------------------------
 
 def event_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -488,6 +502,11 @@ def backfill_days(spark: SparkSession, tables_dir: str, first: dt.date = dt.date
     return FX.backfill_days(spark, N.split_valid(judged_feeds(spark, tables_dir)), path, first, last)
 
 
+def expire_customer_data(spark: SparkSession, tables_dir: str, after: dt.timedelta = dt.timedelta(days=60)) -> DataFrame:
+    """Write the warehouse anew, without the identity of customers who made and got no payment for so long."""
+    return W.sink_parquet(PV.expire_customers(events(spark, tables_dir), after), f"{fresh_workspace(spark, 'expire_customer_data')}/warehouse")
+
+
 def publish_pseudonymized(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
     """Publish the warehouse without personal identifiers. Without a secret of the caller's, one is drawn that nobody keeps, so
     the tokens of two runs don't match."""
