@@ -48,14 +48,19 @@ def expire_customers(events: DataFrame, after: dt.timedelta = dt.timedelta(days=
     time of the latest payment. With the id of a receiver goes the name. Rows with a replaced id keep only ``SHARED_METADATA``. Nulls
     stay null. Counts and sums don't change, and neither does anything in a second run.
     """
-    transfer = F.col("payment_type") == "transfer"
+    transfer = F.coalesce(F.col("payment_type") == "transfer", F.lit(False))
     ids = F.when(transfer, F.array("customer_id", "counterparty_id")).otherwise(F.array("customer_id"))
     seen = events.select("event_timestamp", F.explode(ids).alias("_id")).where("_id IS NOT NULL")
     last = F.lit(as_of) if as_of else F.lit(events.agg(F.max("event_timestamp")).first()[0]).cast("timestamp")
-    expired = seen.groupBy("_id").agg(F.max("event_timestamp").alias("_last")).where(F.col("_last") < last - F.lit(after)).select("_id")
+    # Grouped by a hash as well, so that the joins deal the ids out anew: only then can Spark split the rows of a very frequent customer.
+    latest = seen.groupBy("_id", F.xxhash64("_id")).agg(F.max("event_timestamp").alias("_last"))
+    expired = latest.where(F.col("_last") < last - F.lit(after)).select("_id")
     senders, receivers = expired.withColumnRenamed("_id", "_sender"), expired.withColumnRenamed("_id", "_receiver")
-    marked = (events.join(senders, F.col("customer_id") == F.col("_sender"), "left")
-              .join(receivers, transfer & (F.col("counterparty_id") == F.col("_receiver")), "left"))
+    # Only rows with a receiver look for one: all the others would meet in one task.
+    received = transfer & F.col("counterparty_id").isNotNull()
+    marked = (events.where(received).join(receivers, F.col("counterparty_id") == F.col("_receiver"), "left")
+              .unionByName(events.where(~received).withColumn("_receiver", F.lit(None).cast("string")))
+              .join(senders, F.col("customer_id") == F.col("_sender"), "left"))
     sender, receiver = F.col("_sender").isNotNull(), F.col("_receiver").isNotNull()
     return marked.withColumns({
         "customer_id": F.when(sender, ERASED).otherwise(F.col("customer_id")),

@@ -7,6 +7,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.operators import currencies
 from tallyline.operators.dedupe import dedupe_reloads
@@ -79,3 +80,20 @@ def test_customers_without_recent_payments_are_erased(spark, odd):
             old["customer_id"] = "ERASED"
         assert r.asDict() == old
     assert sorted(map(str, expire_customers(erased, after).collect())) == sorted(map(str, got))
+
+
+def test_payments_without_receiver_are_spread_over_tasks(spark):
+    events = spark.range(400).selectExpr(
+        "concat('E', id) AS event_id", "concat('C', id) AS customer_id", "CAST(null AS STRING) AS counterparty_id",
+        "'Shop' AS counterparty_name", "timestamp'2025-01-01' + make_dt_interval(id) AS event_timestamp",
+        "'card_transaction' AS payment_type", "map('channel', 'web', 'card_number', 'x') AS metadata")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        sizes = [r["count"] for r in expire_customers(events).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 400 and max(sizes) < 200
