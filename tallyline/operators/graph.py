@@ -7,6 +7,8 @@ executor recover from the last checkpoint instead of from the first round.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,54 +83,67 @@ def transfer_network_components(spark: SparkSession, events: DataFrame, max_roun
     return result
 
 
+#: A node with more receivers than this has its edges dealt to several tasks.
+HUB = 10_000
+
+
 def transfer_pagerank(spark: SparkSession, events: DataFrame, damping: float = 0.85, tol: float = 1e-12,
                       max_iter: int = 1000, salts: int = 16) -> DataFrame:
     """PageRank of the directed completed-transfer graph (each distinct pair once, self-pairs included).
 
-    Uniform teleport over all nodes; a node without outgoing edges spreads its rank uniformly. Iterates until
-    no rank changes by more than ``tol``. Edges are hash-partitioned once by (source, salt), the salt being a
-    hash of the destination in ``[0, salts)``, and reused every round; each node's share is replicated to
-    its ``salts`` partitions. So a hub that sends to a third of all accounts is spread over ``salts`` tasks,
-    and only the share table and per-destination partial sums move between tasks.
+    Uniform teleport over all nodes; a node without outgoing edges spreads its rank uniformly. What is spread uniformly scales all
+    ranks alike, so a rank is the node's share of all weights, where a weight is 1 plus what the senders pass on: ``damping`` times
+    their weight over their out-degree. Each round passes on only what the round before added, between nodes that can pass it on in
+    turn, until all additions together can't change any rank by more than ``tol``. One last pass over all edges then
+    weighs every node, so most nodes and edges move once, not once a round.
+
+    Edges are dealt out by (source, salt) once. The salt is a hash of the destination in ``[0, salts)`` for a hub and 0 for others,
+    so a hub that sends to a third of all accounts is spread over ``salts`` tasks.
     """
     checkpoint_root(spark)
-    pairs = completed_transfer_pairs(events)
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = (pairs.distinct().withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(salts)))
-             .repartition(n_parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK))
-    nodes = _nodes(pairs)
-    out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    graph_nodes = (nodes.join(out_degree, nodes["id"] == out_degree["src"], "left")
-                   .select(F.col("id").alias("node"), F.coalesce("out_degree", F.lit(0)).alias("out_degree"))
-                   .repartition(n_parts, "node").checkpoint())
-    n = graph_nodes.count()
-    if n == 0:
-        edges.unpersist()
-        return spark.createDataFrame([], "customer_id string, rank double")
-    ranks = graph_nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
-    dangling = ranks.where(F.col("out_degree") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    base = (1.0 - damping) / n
-    for _ in range(max_iter):
-        shares = ranks.where(F.col("out_degree") > 0).select(
-            F.col("node").alias("src"), (F.col("rank") / F.col("out_degree")).alias("share"),
-            F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")).alias("salt"))
-        contrib = edges.join(shares, ["src", "salt"]).groupBy("dst").agg(F.sum("share").alias("c"))
-        spread = damping * dangling / n
-        # The rank table is used twice per round, so its lineage is cut every round; otherwise the plan
-        # would double in size with each iteration.
-        nxt = (ranks.join(contrib, ranks["node"] == contrib["dst"], "left")
-               .select("node", "out_degree",
-                       (F.lit(base + spread) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
-                       F.col("rank").alias("prev"))
-               .checkpoint())
-        stats = nxt.agg(F.max(F.abs(F.col("rank") - F.col("prev"))).alias("delta"),
-                        F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0))
-                        .alias("dangling")).first()
-        ranks = nxt.select("node", "out_degree", "rank")
-        dangling = stats["dangling"]
-        if stats["delta"] <= tol:
-            break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
-    edges.unpersist()
-    return ranks.select(F.col("node").alias("customer_id"), "rank")
+    pairs = completed_transfer_pairs(events).distinct().persist(StorageLevel.MEMORY_AND_DISK)
+    nodes = _nodes(pairs).withColumnRenamed("id", "node").persist(StorageLevel.MEMORY_AND_DISK)
+    kept = [pairs, nodes]
+    try:
+        n = nodes.count()
+        if n == 0:
+            return spark.createDataFrame([], "customer_id string, rank double")
+        senders = (pairs.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("passed"),
+                                            F.when(F.count(F.lit(1)) > HUB, salts).otherwise(1).alias("salts")))
+        receivers = senders.select(F.col("src").alias("dst"), F.col("salts").alias("dst_salts"))
+        edges = (pairs.join(senders, "src").withColumn("salt", F.pmod(F.xxhash64("dst"), F.col("salts"))).drop("salts")
+                 .join(receivers, "dst", "left")
+                 .repartition(n_parts, "src", "salt").sortWithinPartitions("src", "salt").persist(StorageLevel.MEMORY_AND_DISK))
+        inner = edges.where("dst_salts IS NOT NULL").persist(StorageLevel.MEMORY_AND_DISK)
+        kept += [edges, inner]
+
+        def dealt(added: DataFrame) -> DataFrame:
+            return added.select(F.col("node").alias("src"), "added",
+                                F.explode(F.sequence(F.lit(0), F.col("salts") - 1).cast("array<bigint>")).alias("salt")).hint("merge")
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("node", "salts").agg(F.sum("added").alias("added")).checkpoint()
+
+        received = [F.col("dst").alias("node"), F.col("dst_salts").alias("salts")]
+        added = summed(inner.select(*received, F.col("passed").alias("added")))
+        additions = [added]
+        for _ in range(max_iter):
+            if (added.agg(F.sum("added")).first()[0] or 0.0) <= tol * n:
+                break
+            passed_on = inner.join(dealt(added), ["src", "salt"])
+            added = summed(passed_on.select(*received, (F.col("passed") * F.col("added")).alias("added")))
+            additions.append(added)
+            if len(additions) == 16:
+                additions = [summed(reduce(DataFrame.unionAll, additions))]
+        else:
+            raise RuntimeError(f"PageRank did not converge in {max_iter} iterations")
+        weight = F.lit(1.0) + F.coalesce("added", F.lit(0.0))
+        passed = (edges.join(dealt(summed(reduce(DataFrame.unionAll, additions))), ["src", "salt"], "left")
+                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("passed") * weight).alias("added")))
+        weights = nodes.join(passed, "node", "left").select("node", weight.alias("weight")).checkpoint()
+    finally:
+        for table in kept:
+            table.unpersist()
+    total = weights.agg(F.sum("weight")).first()[0]
+    return weights.select(F.col("node").alias("customer_id"), (F.col("weight") / F.lit(total)).alias("rank"))

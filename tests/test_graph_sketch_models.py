@@ -110,6 +110,23 @@ def test_pagerank_matches_power_iteration(spark):
         assert math.isclose(got[k], want[k], abs_tol=1e-10), k
 
 
+def test_pagerank_follows_money_only_as_far_as_it_goes(spark):
+    pairs = [("A", "B"), ("A", "C"), ("B", "D"), ("C", "D"), ("D", "E"), ("F", "E"), ("F", "B")]
+    got = {r["customer_id"]: r["rank"] for r in G.transfer_pagerank(spark, _transfers(spark, pairs), max_iter=5).collect()}
+    want = _pagerank_brute(pairs)
+    assert set(got) == set(want)
+    assert all(math.isclose(got[k], want[k], abs_tol=1e-10) for k in want)
+
+
+def test_pagerank_spreads_the_edges_of_a_hub(spark, monkeypatch):
+    monkeypatch.setattr(G, "HUB", 3)
+    pairs = [("HUB", f"C{n}") for n in range(12)] + [(f"C{n}", "HUB") for n in range(0, 12, 3)] + [("C1", "C2"), ("HUB", "HUB")]
+    got = {r["customer_id"]: r["rank"] for r in G.transfer_pagerank(spark, _transfers(spark, pairs)).collect()}
+    want = _pagerank_brute(pairs)
+    assert set(got) == set(want)
+    assert all(math.isclose(got[k], want[k], abs_tol=1e-10) for k in want)
+
+
 def test_distinct_customers_within_five_percent(spark, sf001):
     events = spark.read.parquet(f"{sf001}/payment_events.parquet")
     exact = {(r[0], r[1]): r[2] for r in events.groupBy(F.to_date("event_timestamp"), "payment_type")
