@@ -6,7 +6,7 @@ continuous job. Progress lives in the checkpoint folder, so a stopped or failed
 
 Sinks are written per micro-batch with ``foreachBatch`` into ``batch_id=<n>`` folders that a retried batch
 overwrites, which makes every sink exactly-once. Jobs that keep a current result merge each micro-batch into a
-``StateTable``, so a run reads the current rows of the keys that changed and never the history.
+``StateTable``, which costs as much as the micro-batch is large and keeps no long history.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schema as S
-from ..operators.dedupe import SOURCE_KEY, earliest_delivery, latest_delivery
+from ..operators.dedupe import earliest_delivery, latest_delivery
 from ..operators.normalize import normalize_feed
 from ..sinks.writers import DEAD_LETTER_SCHEMA
 from ..sources.feeds import FEEDS
@@ -120,18 +120,6 @@ def stream_dead_letters(spark: SparkSession, out_root: str) -> DataFrame:
 
 # Current results ------------------------------------------------------------------------------------------
 
-def _merge_batches(stream: DataFrame, checkpoint: str, merge: Callable[[DataFrame, int], object]) -> None:
-    """Call ``merge`` with every micro-batch, kept at hand while it is used more than once."""
-    def merged(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            merge(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    _run(stream.writeStream.foreachBatch(merged), checkpoint)
-
-
 VOLUME_KEYS = ["payment_date", "payment_type", "currency"]
 VOLUME_STATE = T.StructType([
     T.StructField("payment_date", T.DateType()), T.StructField("payment_type", T.StringType()),
@@ -148,18 +136,19 @@ def stream_daily_volume(spark: SparkSession, landing_root: str, out_root: str, m
     bounded by the calendar, not by the data volume.
     """
     paths = StreamPaths(out_root)
-    state = StateTable(spark, paths.out("daily_volume"), VOLUME_STATE, VOLUME_KEYS, buckets=1)
 
-    def total(rows: DataFrame, by: list[str]) -> DataFrame:
-        return rows.groupBy(*by).agg(F.sum("txn_count").alias("txn_count"),
-                                     F.sum("exact_total").cast("decimal(28,4)").alias("exact_total"))
+    def total(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*VOLUME_KEYS).agg(F.sum("txn_count").alias("txn_count"),
+                                              F.sum("exact_total").cast("decimal(28,4)").alias("exact_total"))
+
+    state = StateTable(spark, paths.out("daily_volume"), VOLUME_STATE, total)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         counted = (batch.groupBy(F.to_date("event_timestamp").alias("payment_date"), "payment_type", "currency")
                    .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("exact_total")))
-        state.merge(counted, batch_id, total)
+        state.merge(counted, batch_id)
 
-    _merge_batches(valid_stream(spark, landing_root, max_files_per_trigger), paths.checkpoint, merge)
+    _run(valid_stream(spark, landing_root, max_files_per_trigger).writeStream.foreachBatch(merge), paths.checkpoint)
     return state.current().select(*VOLUME_KEYS, "txn_count", F.col("exact_total").cast("double").alias("total_amount"))
 
 
@@ -170,8 +159,8 @@ ALERT_STATE = T.StructType([
 ])
 
 
-def _alert_condition(min_total: int, min_rate: float) -> Column:
-    return (F.col("total") >= min_total) & ((F.col("failed") / F.col("total")) >= F.lit(min_rate))
+def _alert_condition(total: Column, failed: Column, min_total: int, min_rate: float) -> Column:
+    return (total >= min_total) & F.coalesce(F.try_divide(failed, total) >= F.lit(min_rate), F.lit(False))
 
 
 def stream_failure_alerts(spark: SparkSession, landing_root: str, out_root: str, min_total: int = 20,
@@ -182,19 +171,21 @@ def stream_failure_alerts(spark: SparkSession, landing_root: str, out_root: str,
     and again only if it has been below since. Returns the groups above the threshold now.
     """
     paths = StreamPaths(out_root)
-    state = StateTable(spark, paths.out("failure_rates"), ALERT_STATE, ALERT_KEYS, buckets=1)
-    over = _alert_condition(min_total, min_rate)
-
-    def total(rows: DataFrame, by: list[str]) -> DataFrame:
-        return rows.groupBy(*by).agg(F.sum("total").alias("total"), F.sum("failed").alias("failed"))
+    over = _alert_condition(F.col("total"), F.col("failed"), min_total, min_rate)
+    was_over = _alert_condition(F.col("old_total"), F.col("old_failed"), min_total, min_rate)
+    sums = [F.sum("total").alias("total"), F.sum("failed").alias("failed")]
+    state = StateTable(spark, paths.out("failure_rates"), ALERT_STATE, lambda rows: rows.groupBy(*ALERT_KEYS).agg(*sums))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         counted = (batch.groupBy("source_system", F.window("event_timestamp", "1 hour").start.alias("window_start"))
                    .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("status") == "failed").alias("failed")))
-        before, after = state.merge(counted, batch_id, total)
-        _write_batch(after.where(over).join(before.where(over), ALERT_KEYS, "left_anti"), paths.out("alerts"), batch_id)
+        before, new = state.merge(counted, batch_id)
+        rows = (before.withColumns({"old_total": F.col("total"), "old_failed": F.col("failed")})
+                .unionByName(new.withColumns({"old_total": F.lit(0), "old_failed": F.lit(0)})))
+        counts = rows.groupBy(*ALERT_KEYS).agg(*sums, F.sum("old_total").alias("old_total"), F.sum("old_failed").alias("old_failed"))
+        _write_batch(counts.where(over & ~was_over).drop("old_total", "old_failed"), paths.out("alerts"), batch_id)
 
-    _merge_batches(valid_stream(spark, landing_root, max_files_per_trigger), paths.checkpoint, merge)
+    _run(valid_stream(spark, landing_root, max_files_per_trigger).writeStream.foreachBatch(merge), paths.checkpoint)
     return state.current().where(over).select(*ALERT_KEYS, "total", "failed", (F.col("failed") / F.col("total")).alias("failure_rate"))
 
 
@@ -206,12 +197,15 @@ def stream_alerts(spark: SparkSession, out_root: str) -> DataFrame:
 EVENT_STATE = T.StructType([T.StructField(n, t) for n, t in [*S.CANONICAL_FIELDS, ("landed_at", T.TimestampType())]])
 
 
-def _keep_one_per_key(spark: SparkSession, landing_root: str, out_root: str, winner: Callable[[DataFrame, list[str]], DataFrame],
+def _keep_one_per_key(spark: SparkSession, landing_root: str, out_root: str, winner: Callable[[DataFrame], DataFrame],
                       max_files_per_trigger: int) -> DataFrame:
     paths = StreamPaths(out_root)
-    state = StateTable(spark, paths.out("events"), EVENT_STATE, list(SOURCE_KEY))
-    _merge_batches(valid_stream(spark, landing_root, max_files_per_trigger), paths.checkpoint,
-                   lambda batch, batch_id: state.merge(batch, batch_id, winner))
+    state = StateTable(spark, paths.out("events"), EVENT_STATE, winner)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        state.merge(batch, batch_id)
+
+    _run(valid_stream(spark, landing_root, max_files_per_trigger).writeStream.foreachBatch(merge), paths.checkpoint)
     return state.current()
 
 

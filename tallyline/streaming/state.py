@@ -4,84 +4,88 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-BUCKET = "bucket"
+#: So many micro-batches are kept apart at least, so that small tables aren't rewritten all the time.
+FEWEST_CHANGES = 16
 
 
 class StateTable:
-    """The current row or rows of every key, stored below ``path`` in buckets of keys.
+    """The current row of every key, stored below ``path`` as merged rows and the changes since.
 
-    A micro-batch rewrites the buckets that its keys are in, as files of its own, and then records that. A batch that is tried
-    again starts from what the batches before it left, so it counts once. Reading takes the newest files of each bucket:
-    nothing but the current rows. Files that a later batch replaced are deleted if the same object wrote them; those of earlier
-    runs stay until their owner removes them.
+    ``combine`` turns old rows and changes, together, into current rows. A micro-batch writes its own changes only, so its cost
+    doesn't depend on the size of the table. Once the changes outweigh the merged rows, the next batch merges both first: a row is
+    rewritten a few times in all, and reading takes little more than twice the current rows, however many batches there were.
+
+    A batch that is tried again replaces its own changes, so it counts once. Folders whose write didn't end aren't read. Merged
+    folders are deleted if the same object wrote them; those of earlier runs stay until their owner removes them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str], buckets: int = 32):
-        self.spark, self.path, self.schema, self.keys, self.buckets = spark, path.rstrip("/"), schema, keys, buckets
-        self.newest: dict[int, int] | None = None  # batch that last wrote each bucket
-        self.written: set[tuple[int, int]] = set()
-        self.replaced: list[tuple[int, int]] = []
-
-    def _load(self, before: int | None) -> dict[int, int]:
-        record = self.spark.read.schema(f"{BUCKET} int, batch_id long")
-        try:
-            batches = record.parquet(f"{self.path}/batches")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return {}
-        if before is not None:
-            batches = batches.where(F.col("batch_id") < before)
-        return {row[BUCKET]: row["batch_id"] for row in batches.groupBy(BUCKET).agg(F.max("batch_id").alias("batch_id")).collect()}
-
-    def _folder(self, bucket: int, batch_id: int) -> str:
-        return f"{self.path}/rows/batch_id={batch_id}/{BUCKET}={bucket}"
-
-    def _read(self, newest: dict[int, int]) -> DataFrame:
-        if not newest:
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, combine: Callable[[DataFrame], DataFrame]):
+        self.spark, self.path, self.schema, self.combine = spark, path.rstrip("/"), schema, combine
+        self.sizes: dict[str, int] | None = None  # bytes of the folders that make up the table, merged rows first
+        self.written: set[str] = set()
+
+    def _file(self, name: str):
+        """A path below the table, and its file system."""
+        jvm, hadoop = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path, path.getFileSystem(hadoop)
+
+    def _size(self, name: str) -> int:
+        path, files = self._file(name)
+        return files.getContentSummary(path).getLength()
+
+    def _whole(self, kind: str) -> list[int]:
+        """The batches that have a folder of this kind whose write has ended."""
+        path, files = self._file(kind)
+        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+        ended = [n for n in names if files.exists(self._file(f"{kind}/{n}/_SUCCESS")[0])]
+        return sorted(int(n.partition("=")[2]) for n in ended)
+
+    def _load(self, before: int | None) -> dict[str, int]:
+        """The folders that hold the table as the batches before ``before`` left it (None: all batches)."""
+        known = lambda kind: [b for b in self._whole(kind) if before is None or b < before]
+        merged = known("merged")[-1:]
+        changes = [b for b in known("changes") if not merged or b > merged[0]]
+        names = [f"merged/batch_id={b}" for b in merged] + [f"changes/batch_id={b}" for b in changes]
+        return {name: self._size(name) for name in names}
+
+    def _read(self, names: list[str]) -> DataFrame:
+        if not names:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[self._folder(b, n) for b, n in sorted(newest.items())])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/{name}" for name in names])
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        writer = rows.select(*self.schema.names).write.mode("overwrite")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{self.path}/{name}")
+        self.written.add(name)
 
     def current(self) -> DataFrame:
         """All current rows."""
-        return self._read(self._load(None))
-
-    def merge(self, changes: DataFrame, batch_id: int, combine: Callable[[DataFrame, list[str]], DataFrame]
-              ) -> tuple[DataFrame, DataFrame]:
-        """Merge the rows of a micro-batch and return the rows of the buckets concerned, before and after.
-
-        ``combine`` turns old rows and changes, together, into new rows. It also gets the columns to group them by, which are
-        the keys after their bucket: rows are dealt out by that already, so grouping by it moves them no further.
-        """
-        if self.newest is None:
-            self.newest = self._load(batch_id)
-        self._delete_replaced()
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int").alias(BUCKET)
-        changes = changes.select(*self.schema.names, bucket)
-        touched = sorted(row[0] for row in changes.select(BUCKET).distinct().collect())
-        old = self._read({b: self.newest[b] for b in touched if b in self.newest})
-        if not touched:
-            return old, old
-        rows = old.select("*", bucket).unionByName(changes).repartition(min(len(touched), self.buckets), BUCKET)
-        merged = combine(rows, [BUCKET, *self.keys]).select(*self.schema.names, BUCKET)
-        merged.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{self.path}/rows/batch_id={batch_id}")
-        record = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").coalesce(1)
-        record.write.mode("overwrite").parquet(f"{self.path}/batches/batch_id={batch_id}")
-        self.replaced = [(b, self.newest[b]) for b in touched if (b, self.newest.get(b)) in self.written]
-        self.written |= {(b, batch_id) for b in touched}
-        self.newest |= dict.fromkeys(touched, batch_id)
-        return old, self._read(dict.fromkeys(touched, batch_id))
-
-    def _delete_replaced(self) -> None:
-        """Delete files that the batch before replaced. It is complete once the next one begins, and won't be tried again."""
-        jvm, hadoop = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
-        for bucket, batch_id in self.replaced:
-            folder = jvm.org.apache.hadoop.fs.Path(self._folder(bucket, batch_id))
-            folder.getFileSystem(hadoop).delete(folder, True)
-            self.written.discard((bucket, batch_id))
-        self.replaced = []
+        return self.combine(self._read(list(self._load(None))))
+
+    def merge(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Take in the rows of a micro-batch. Returns the stored rows before it, not yet combined, and its own."""
+        if self.sizes is None:
+            self.sizes = self._load(batch_id)
+        self._merge_changes()
+        old, name = list(self.sizes), f"changes/batch_id={batch_id}"
+        self._write(changes, name)
+        self.sizes[name] = self._size(name)
+        return self._read(old), self._read([name])
+
+    def _merge_changes(self) -> None:
+        """Merge changes that outweigh the merged rows. Their batches are complete once the next one begins, and won't be tried again."""
+        changes = [name for name in self.sizes if name.startswith("changes/")]
+        size = sum(self.sizes[name] for name in changes)
+        if len(changes) < FEWEST_CHANGES or 2 * size < sum(self.sizes.values()):
+            return
+        merged = changes[-1].replace("changes/", "merged/")
+        self._write(self.combine(self._read(list(self.sizes))), merged)
+        for name in self.written & set(self.sizes):
+            path, files = self._file(name)
+            files.delete(path, True)
+            self.written.discard(name)
+        self.sizes = {merged: self._size(merged)}
