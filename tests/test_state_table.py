@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +20,10 @@ def _rows(spark, keys, value):
     return spark.range(keys).select(F.col("id").alias("key"), F.lit(value).cast("long").alias("value"))
 
 
+def _stored(path):
+    return sum(name.endswith(".parquet") for _, _, names in os.walk(path) for name in names)
+
+
 def test_a_micro_batch_writes_only_its_own_changes(spark, workdir):
     table = StateTable(spark, workdir, SCHEMA, _latest)
     table.merge(_rows(spark, 1000, 0), 0)
@@ -25,3 +31,22 @@ def test_a_micro_batch_writes_only_its_own_changes(spark, workdir):
     assert (before.count(), own.count()) == (1000, 1)
     assert spark.read.parquet(f"{workdir}/changes/batch_id=1").count() == 1
     assert sorted(map(tuple, table.current().collect())) == [(0, 1)] + [(k, 0) for k in range(1, 1000)]
+
+
+def test_replaced_rows_do_not_pile_up(spark, workdir):
+    table = StateTable(spark, workdir, SCHEMA, _latest)
+    for batch in range(36):
+        table.merge(_rows(spark, 5, batch).coalesce(1), batch)
+    assert sorted(map(tuple, table.current().collect())) == [(k, 35) for k in range(5)]
+    assert _stored(workdir) < 30
+
+
+def test_a_batch_that_is_tried_again_counts_once(spark, workdir):
+    def total(rows):
+        return rows.groupBy("key").agg(F.sum("value").alias("value"))
+
+    for tries in range(2):
+        table = StateTable(spark, workdir, SCHEMA, total)
+        for batch in range(20 * tries, 20 * tries + 21):
+            table.merge(_rows(spark, 2, 1).coalesce(1), batch)
+    assert sorted(map(tuple, table.current().collect())) == [(0, 41), (1, 41)]
