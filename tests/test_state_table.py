@@ -33,6 +33,17 @@ def test_a_micro_batch_writes_only_its_own_changes(spark, workdir):
     assert sorted(map(tuple, table.current().collect())) == [(0, 1)] + [(k, 0) for k in range(1, 1000)]
 
 
+def test_a_micro_batch_takes_one_spark_job(spark, workdir):
+    table = StateTable(spark, workdir, SCHEMA, _latest)
+    table.merge(_rows(spark, 100, 0), 0)
+    spark.sparkContext.setJobGroup("one-batch", "a micro-batch")
+    try:
+        table.merge(_rows(spark, 100, 1), 1)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-batch")) == 1
+
+
 def test_replaced_rows_do_not_pile_up(spark, workdir):
     table = StateTable(spark, workdir, SCHEMA, _latest)
     for batch in range(36):
