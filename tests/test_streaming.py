@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from tallyline import schema as S
 from tallyline.operators import dedupe as DD
@@ -132,3 +133,43 @@ def test_stream_late_quarantine_equals_the_batch(spark, tmp_path, landed):
     assert _same(result, batch)
     loaded = jobs.read_batches(spark, str(tmp_path / "out" / "table"), S.CANONICAL_SCHEMA).count()
     assert loaded + result.count() <= sum(f.count() for f in feeds.values())
+
+
+class _Runs(StreamingQueryListener):
+    """Ids of the streaming runs that were started."""
+
+    def __init__(self):
+        self.ids = []
+
+    def onQueryStarted(self, event):
+        self.ids.append(str(event.runId))
+
+    def onQueryProgress(self, event):
+        pass
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass
+
+
+def test_an_alert_is_raised_again_only_after_recovery(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    start, ids = dt.datetime(2025, 1, 1, 10), iter(range(100))
+    # Card payments made up for the test: failing, failing still, recovered, failing again.
+    deliveries = [["declined", "approved"], ["declined"], ["approved"] * 5, ["declined"] * 8]
+    cards = [dict(txn_id=f"T{next(ids)}", card_number="4000XXXX0000", customer_id="C1", merchant_name="Shop", txn_amount="5",
+                  txn_currency="SAR", txn_timestamp="2025-01-01T09:10:00Z", txn_status=status, card_type="debit", mcc_code="5411",
+                  file_name=f"{n}.csv", landed_at=start + dt.timedelta(hours=n)) for n, words in enumerate(deliveries) for status in words]
+    _write_landing({"cards": cards, "transfers": [], "bill_payments": []}, landing, {c["file_name"] for c in cards})
+    runs = _Runs()
+    spark.streams.addListener(runs)
+    try:
+        now = jobs.stream_failure_alerts(spark, landing, out, min_total=2, min_rate=0.5, max_files_per_trigger=1)
+    finally:
+        spark.streams.removeListener(runs)
+    assert [(r["total"], r["failed"]) for r in now.collect()] == [(16, 10)]
+    raised = [(r["batch_id"], r["total"], r["failed"]) for r in jobs.stream_alerts(spark, out).orderBy("batch_id").collect()]
+    assert raised == [(0, 2, 1), (3, 16, 10)]
+    assert len([j for r in runs.ids for j in spark.sparkContext.statusTracker().getJobIdsForGroup(r)]) <= 5 * len(deliveries)
