@@ -203,7 +203,7 @@ def _keep_one_per_key(spark: SparkSession, landing_root: str, out_root: str, win
     state = StateTable(spark, paths.out("events"), EVENT_STATE, winner)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state.merge(batch, batch_id)
+        state.add(batch, batch_id)
 
     _run(valid_stream(spark, landing_root, max_files_per_trigger).writeStream.foreachBatch(merge), paths.checkpoint)
     return state.current()

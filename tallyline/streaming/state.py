@@ -66,15 +66,20 @@ class StateTable:
         """All current rows."""
         return self.combine(self._read(list(self._load(None))))
 
-    def merge(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Take in the rows of a micro-batch. Returns the stored rows before it, not yet combined, and its own."""
+    def add(self, changes: DataFrame, batch_id: int) -> None:
+        """Take in the rows of a micro-batch. Stored files aren't even listed, so their number doesn't matter."""
         if self.sizes is None:
             self.sizes = self._load(batch_id)
         self._merge_changes()
-        old, name = list(self.sizes), f"changes/batch_id={batch_id}"
+        name = f"changes/batch_id={batch_id}"
         self._write(changes, name)
         self.sizes[name] = self._size(name)
-        return self._read(old), self._read([name])
+
+    def merge(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Take in the rows of a micro-batch. Returns the stored rows before it, not yet combined, and its own."""
+        self.add(changes, batch_id)
+        *old, own = self.sizes
+        return self._read(old), self._read([own])
 
     def _merge_changes(self) -> None:
         """Merge changes that outweigh the merged rows. Their batches are complete once the next one begins, and won't be tried again."""

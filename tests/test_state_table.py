@@ -44,6 +44,16 @@ def test_a_micro_batch_takes_one_spark_job(spark, workdir):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("one-batch")) == 1
 
 
+def test_adding_a_micro_batch_reads_no_stored_rows(spark, workdir, monkeypatch):
+    table, read = StateTable(spark, workdir, SCHEMA, _latest), []
+    monkeypatch.setattr(table, "_read", lambda names: read.append(names))
+    for batch in range(3):
+        table.add(_rows(spark, 10, batch).coalesce(1), batch)
+    assert not read
+    monkeypatch.undo()
+    assert sorted(map(tuple, table.current().collect())) == [(k, 2) for k in range(10)]
+
+
 def test_replaced_rows_do_not_pile_up(spark, workdir):
     table = StateTable(spark, workdir, SCHEMA, _latest)
     for batch in range(36):
