@@ -146,7 +146,7 @@ def stream_daily_volume(spark: SparkSession, landing_root: str, out_root: str, m
     def merge(batch: DataFrame, batch_id: int) -> None:
         counted = (batch.groupBy(F.to_date("event_timestamp").alias("payment_date"), "payment_type", "currency")
                    .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("exact_total")))
-        state.merge(counted, batch_id)
+        state.add(counted, batch_id)
 
     _run(valid_stream(spark, landing_root, max_files_per_trigger).writeStream.foreachBatch(merge), paths.checkpoint)
     return state.current().select(*VOLUME_KEYS, "txn_count", F.col("exact_total").cast("double").alias("total_amount"))
