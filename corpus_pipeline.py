@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm import curriculum, jobs, piece_sampling, quality_rules, secrets, set_join
-from tallyline.llm.tables import written
+from tallyline.llm.tables import without, written
 from tallyline.session import fresh_workspace
 from tallyline.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Keep the document with the smallest id of each group linked by five-word shingles that are 0.8 similar or more."""
     groups = set_join.similar_texts(docs, width=5, percent=80)
     others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, "doc_id", others)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

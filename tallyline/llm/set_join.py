@@ -280,9 +280,8 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                .select(F.xxhash64("head", F.least("block", other), F.greatest("block", other)).alias("unit"), "id"))
 
     units = written(pairs.union(crowded), folder, "units")
-    ids = units.select("id").distinct()
-    sets = (likely_in(texts, "id", ids).join(ids, "id", "left_semi")
-            .mapInArrow(_members(width), f"id {kind}, members array<long>"))
+    # The join with the units leaves out the few other sets; texts themselves aren't shuffled.
+    sets = likely_in(texts, "id", units.select("id")).mapInArrow(_members(width), f"id {kind}, members array<long>")
     links = (units.join(sets, "id").repartition("unit").sortWithinPartitions("unit")
              .mapInArrow(_comparer(percent), f"a {kind}, b {kind}").distinct())
     edges = written(links.union(copies.select("id", "first")), folder, "edges")

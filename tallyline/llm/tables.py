@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes in a batch handed to a Python function; with the row limit it bounds what a worker holds at once.
@@ -27,22 +27,35 @@ def written(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _cell(c: Column) -> Column:
+    return F.pmod(F.xxhash64(c), F.lit(FILTER_CELLS))
+
+
+def _bit(c: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(c), F.lit(64)))
+
+
+def _key_filter(keys: DataFrame) -> DataFrame:
+    key = F.col(keys.columns[0])
+    return F.broadcast(keys.groupBy(_cell(key).alias("_cell")).agg(F.bit_or(_bit(key)).alias("_bits")))
+
+
 def likely_in(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """Keep the rows whose ``column`` is in ``keys`` (one column), and a few others, without a shuffle of ``df``.
 
     The keys set bits in a table of ``FILTER_CELLS`` cells, which is small enough to broadcast for any number of keys.
     No row with a key is lost; the more keys, the more other rows pass, so an exact join must follow.
     """
-    def cell(c: F.Column) -> F.Column:
-        return F.pmod(F.xxhash64(c), F.lit(FILTER_CELLS))
+    return (df.withColumn("_cell", _cell(F.col(column))).join(_key_filter(keys), "_cell")
+            .where(F.col("_bits").bitwiseAND(_bit(F.col(column))) != 0).drop("_cell", "_bits"))
 
-    def bit(c: F.Column) -> F.Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(c), F.lit(64)))
 
-    key = keys.columns[0]
-    bits = (keys.groupBy(cell(F.col(key)).alias("_cell")).agg(F.bit_or(bit(F.col(key))).alias("_bits")))
-    return (df.withColumn("_cell", cell(F.col(column))).join(F.broadcast(bits), "_cell")
-            .where(F.col("_bits").bitwiseAND(bit(F.col(column))) != 0).drop("_cell", "_bits"))
+def without(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Leave out the rows whose ``column`` is in ``keys`` (one column of that name). Only these and a few others are shuffled."""
+    marked = df.withColumn("_cell", _cell(F.col(column))).join(_key_filter(keys), "_cell", "left")
+    likely = F.coalesce(F.col("_bits").bitwiseAND(_bit(F.col(column))) != 0, F.lit(False))
+    checked = marked.where(likely).join(keys.hint("shuffle_hash"), column, "left_anti")
+    return marked.where(~likely).select(*df.columns).union(checked.select(*df.columns))
 
 
 def hash_sample(df: DataFrame, id_column: str, rows: int) -> DataFrame:
