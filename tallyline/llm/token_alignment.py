@@ -7,6 +7,7 @@ both vocabularies have bytes, and their counts are small enough for every task t
 
 from __future__ import annotations
 
+import gc
 import os
 from collections import defaultdict
 from collections.abc import Iterator
@@ -30,6 +31,8 @@ from .words import slices, text_bytes
 #: Bytes of text aligned at once, and new parts encoded at once.
 SLICE = 1 << 22
 ENCODED_PARTS = 20_000
+#: Links counted or weighed at once.
+LINKS = 1 << 18
 
 
 def byte_level_letters() -> dict[str, int]:
@@ -180,6 +183,13 @@ def aligner(byte_level_file: str, piece_file: str) -> Aligner:
     return Aligner(byte_level_file, piece_file)
 
 
+def release_aligners() -> None:
+    """Free what a worker process keeps of the texts that it aligned, before it does other work."""
+    if aligner.cache_info().currsize:
+        aligner.cache_clear()
+        gc.collect()  # an aligner and its table of parts refer to each other
+
+
 def aligned(docs: DataFrame, byte_level_file: str, piece_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Align the tokens of every whole text, read with a space before it.
 
@@ -212,12 +222,25 @@ def aligned(docs: DataFrame, byte_level_file: str, piece_file: str, id_column: s
                            ).withColumnRenamed("id", id_column)
 
 
+def link_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with at most ``LINKS`` links, or one row with more. What is worked out for each link takes many
+    times the room of the link itself."""
+    ends = np.cumsum(batch.column("links").value_lengths().to_numpy(), dtype=np.int64)
+    first = 0
+    while first < len(batch):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + LINKS, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
 def link_counts(texts: DataFrame, kinds: int) -> np.ndarray:
     """How often each kind of pair is linked in all texts; ``texts`` is from ``aligned``. Tasks send one row per kind at most."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_aligners()
         total = np.zeros(kinds, np.int64)
         for batch in batches:
-            total += np.bincount(batch.column("links").flatten().to_numpy(), minlength=kinds)
+            for part in link_slices(batch):
+                total += np.bincount(part.column("links").flatten().to_numpy(), minlength=kinds)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["kind", "links"])
 
@@ -245,15 +268,17 @@ def linked_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, id_col
     known = spark.sparkContext.broadcast((counts, counts == most[of_b]))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_aligners()
         counts, best = known.value
         for batch in batches:
-            links = batch.column("links")
-            kinds, sizes = links.flatten().to_numpy(), links.value_lengths().to_numpy()
-            ends = np.cumsum(sizes)
-            sums = [np.concatenate([[0], np.cumsum(x[kinds], dtype=np.int64)]) for x in (best, counts)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sizes.astype(np.int64)),
-                                              *[pa.array(s[ends] - s[ends - sizes]) for s in sums]],
-                                             [*batch.schema.names[:5], "n_links", "n_best", "count_sum"])
+            for part in link_slices(batch):
+                links = part.column("links")
+                kinds, sizes = links.flatten().to_numpy(), links.value_lengths().to_numpy()
+                ends = np.cumsum(sizes)
+                sums = [np.concatenate([[0], np.cumsum(x[kinds], dtype=np.int64)]) for x in (best, counts)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:5], pa.array(sizes.astype(np.int64)),
+                                                  *[pa.array(s[ends] - s[ends - sizes]) for s in sums]],
+                                                 [*part.schema.names[:5], "n_links", "n_best", "count_sum"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(weigh, f"id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, n_links long, n_best long, "

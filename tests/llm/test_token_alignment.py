@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 from collections import Counter
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
-from tallyline.llm import jobs
-from tallyline.llm.token_alignment import byte_level_letters, linked_tokens
+from tallyline.llm import jobs, token_alignment
+from tallyline.llm.token_alignment import byte_level_letters, link_slices, linked_tokens
 
 TEXTS = ["a  b", "  lead", "trail ", "trail  ", " ", " \n x", "x\n  y\n\n z", "é世𠮷 𠮷𠮷a", "a　 b 　c", "▁x y", "<|endoftext|> hi <s>", "\t\ta",
          "", None, "a" * 3000, "x\x00y", "\r\n", "it's  we'll 12 345", "a b", "ﬁ ½ ①", "👨‍👩‍👧 family", " \x1c b", "a\x1c  b", "﻿abc", "é",
@@ -73,3 +74,10 @@ def test_odd_texts(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert linked_tokens(docs, jobs.byte_level_model(), jobs.piece_model()).count() == 0
+
+
+def test_links_are_weighed_a_bounded_number_at_once(monkeypatch):
+    monkeypatch.setattr(token_alignment, "LINKS", 10)
+    rows = pa.RecordBatch.from_pydict({"links": [[1] * n for n in (0, 4, 6, 0, 25, 3, 8, 1)]})
+    parts = list(link_slices(rows))
+    assert [part.column("links").value_lengths().to_pylist() for part in parts] == [[0, 4, 6, 0], [25], [3], [8, 1]]
