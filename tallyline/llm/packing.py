@@ -23,13 +23,18 @@ from tokenizers import Tokenizer
 from ..session import fresh_workspace
 from .tables import bound_batches, written
 from .text_parts import Lists, PartTable
-from .words import slices
+from .words import slices, text_bytes
 
 SEQUENCE = 1024
 #: Tokens that a queue sends at once. A smaller share of a window is saved up, so documents aren't cut into crumbs.
 BLOCK = 64
 #: Bytes of text encoded at once.
 SLICE = 1 << 22
+#: A part that can be encoded behind others, and so many are.
+PLAIN_PART = r"^ [^\s\v\x1c-\x1f\x{85}\p{Z}][^ ]*$"
+JOINED_PARTS = 1000
+#: How byte-level vocabularies write a space.
+SPACE = "\u0120"
 
 
 class TextEncoder:
@@ -38,23 +43,46 @@ class TextEncoder:
     def __init__(self, tokenizer_file: str, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
         self.tokenizer, self.end_id = Tokenizer.from_file(tokenizer_file), end_id
+        words = self.tokenizer.get_vocab()
+        size = max(end_id, *words.values()) + 1
+        self.kind = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.begins_part = np.zeros(size, bool)
+        self.begins_part[[i for word, i in words.items() if word.startswith(SPACE)]] = True
         self.parts = PartTable(self._learn, self._forget)
         self._forget()
 
     def _forget(self) -> None:
-        self.ids = Lists()
+        self.ids = Lists(self.kind)
         self.ids.append(np.array([self.end_id]), np.array([1]))
 
-    def _learn(self, parts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        self.ids.append(np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths)
+    def _encoded(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        found = [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, self.kind), *found]), np.array([len(ids) for ids in found], np.int64)
+
+    def _learn(self, parts: pa.Array) -> None:
+        """Parts with one space, before a letter, are encoded many in a row: only their first tokens begin with a space."""
+        plain = pc.match_substring_regex(parts, PLAIN_PART).to_numpy(zero_copy_only=False)
+        data, begins = text_bytes(parts.filter(pa.array(plain)))
+        cuts = np.append(begins[:-1:JOINED_PARTS], begins[-1])
+        ids, _ = self._encoded([data[low:high].tobytes().decode() for low, high in zip(cuts[:-1], cuts[1:])])
+        starts = np.flatnonzero(self.begins_part[ids])
+        if len(starts) != plain.sum():  # not the vocabulary of a byte-level BPE
+            plain[:], ids, starts = False, ids[:0], starts[:0]
+        others, lengths = self._encoded(parts.filter(pa.array(~plain)).to_pylist())
+        found = Lists(self.kind)
+        found.append(np.concatenate([ids, others]), np.concatenate([np.diff(starts, append=len(ids)), lengths]))
+        # Back to the order of the parts.
+        place = np.empty(len(parts), np.int64)
+        place[np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])] = np.arange(len(parts))
+        values, ends = found.take(place)
+        self.ids.append(values, np.diff(ends, prepend=0))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows, the ids of their texts one after the other, and where each row's ids begin, with one more entry."""
         for rows, numbers, begins in self.parts.of_texts(texts, after_space=False):
             # Number 0 is the end of a document, the parts follow.
-            ids, ends = self.ids.take(np.insert(numbers + 1, begins[1:], 0))
+            ids, ends = self.ids.take(np.insert(numbers.astype(np.int64) + 1, begins[1:], 0))
             yield rows, ids, np.concatenate([[0], ends[begins[1:] + np.arange(len(rows))]])
 
 
@@ -114,6 +142,12 @@ class Queues:
         return doc[piece], (begin - start[doc] - place)[piece] + at, upto - at, sequence, at - sequence * self.sequence
 
 
+def binary(ids: np.ndarray, begins: np.ndarray) -> pa.Array:
+    """Runs of ids as binary values; ``begins`` has one more entry, for the end."""
+    ends = (begins * ids.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+
+
 def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 0, id_column: str = "doc_id", source_column: str = "source",
            text_column: str = "text", weights: dict[str | None, float] | None = None) -> DataFrame:
     """Pack the tokens of all texts into sequences of ``SEQUENCE`` tokens; only the last sequence may be shorter.
@@ -140,14 +174,14 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 0, id_column: str
                     for source, count in zip(some.column("source").to_pylist(), counts.tolist()):
                         starts.append(used[source])
                         used[source] += count
-                    lists = pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(ids))
-                    yield pa.RecordBatch.from_arrays([*some.columns, pa.array(starts, pa.int64()), pa.array(counts), lists],
+                    data = binary(ids, begins)
+                    yield pa.RecordBatch.from_arrays([*some.columns, pa.array(starts, pa.int64()), pa.array(counts), data],
                                                      ["id", "source", "part", "start", "n_tokens", "ids"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(source_column).cast("string").alias("source"),
                        F.spark_partition_id().alias("part"), F.coalesce(text_column, F.lit("")).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    tokens = written(rows.mapInArrow(encode, f"id {kind}, source string, part int, start long, n_tokens long, ids array<int>"),
+    tokens = written(rows.mapInArrow(encode, f"id {kind}, source string, part int, start long, n_tokens long, ids binary"),
                      folder, "tokens")
 
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -170,9 +204,9 @@ def packed(docs: DataFrame, tokenizer_file: str, end_id: int = 0, id_column: str
             source = np.array([number[name] for name in batch.column("source").to_pylist()])
             counts = batch.column("n_tokens").to_numpy()
             doc, start, length, sequence, offset = queues.pieces(source, batch.column("start").to_numpy(), counts)
-            ids = batch.column("ids").flatten().to_numpy().astype("<u4")
-            ends = np.concatenate([[0], np.cumsum(length)]).astype(np.int32) * 4
-            data = pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
+            stored = b"".join(batch.column("ids").to_pylist())
+            ids = np.frombuffer(stored, f"<u{len(stored) // counts.sum()}").astype("<u4")
+            data = binary(ids, np.concatenate([[0], np.cumsum(length)]))
             some = batch.select(["id", "source", "n_tokens"]).take(pa.array(doc))
             yield pa.RecordBatch.from_arrays([some.column("id"), some.column("source"), pa.array(start), data,
                                               some.column("n_tokens"), pa.array(sequence), pa.array(offset)],

@@ -108,9 +108,9 @@ class Aligner:
         self.counts = np.zeros((0, 3), np.int64)  # tokens of A and B, groups
         self.usable, self.text, self.links = np.zeros(0, bool), [], Lists()
 
-    def _learn(self, parts: list[str]) -> None:
+    def _learn(self, parts: pa.Array) -> None:
         for first in range(0, len(parts), ENCODED_PARTS):
-            self._learn_some(parts[first:first + ENCODED_PARTS])
+            self._learn_some(parts[first:first + ENCODED_PARTS].to_pylist())
 
     def _learn_some(self, parts: list[str]) -> None:
         data, begins = text_bytes(pa.array(parts))

@@ -7,11 +7,12 @@ from collections import Counter
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tallyline.llm import jobs
-from tallyline.llm.packing import BLOCK, SEQUENCE, packed
+from tallyline.llm.packing import BLOCK, SEQUENCE, TextEncoder, packed
 
 SHAPE = "doc_id long, text string, source string, ids string, part int"
 
@@ -88,3 +89,22 @@ def test_no_documents_no_sequences(spark):
 def test_a_source_without_weight_is_refused(spark):
     with pytest.raises(ValueError):
         packed(spark.createDataFrame([(1, "a", "s", "", 0)], SHAPE), jobs.byte_level_model(), weights={"t": 1.0})
+
+
+def test_new_words_are_encoded_many_in_a_row():
+    class Counted:
+        """A tokenizer that counts the texts it is given."""
+        given = 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.given += len(texts)
+            return tokenizer().encode_batch_fast(texts, **options)
+
+    encoder = TextEncoder(jobs.byte_level_model(), 0)
+    encoder.tokenizer = Counted()
+    texts = [" ".join(f"w{k}é\nx{k * k}<|endoftext|>" for k in range(n, n + 3000)) + end for n, end in ((0, ""), (2000, " "), (9000, "  a \n b"))]
+    found = {}
+    for rows, ids, begins in encoder.encode(pa.array(texts)):
+        found |= {row: ids[low:high].astype("<u4").tobytes() for row, low, high in zip(rows.tolist(), begins[:-1], begins[1:])}
+    assert found == {row: token_ids(text) for row, text in enumerate(texts)}
+    assert encoder.tokenizer.given < 50
