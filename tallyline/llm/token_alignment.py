@@ -29,8 +29,8 @@ from .text_parts import Lists, PartTable
 from .words import slices, text_bytes
 
 #: Bytes of text aligned at once, and new parts encoded at once.
-SLICE = 1 << 22
-ENCODED_PARTS = 20_000
+SLICE = 1 << 21
+ENCODED_PARTS = 4_000
 #: Links counted or weighed at once.
 LINKS = 1 << 18
 
@@ -188,6 +188,7 @@ def release_aligners() -> None:
     if aligner.cache_info().currsize:
         aligner.cache_clear()
         gc.collect()  # an aligner and its table of parts refer to each other
+        pa.default_memory_pool().release_unused()
 
 
 def aligned(docs: DataFrame, byte_level_file: str, piece_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -81,3 +81,19 @@ def test_links_are_weighed_a_bounded_number_at_once(monkeypatch):
     rows = pa.RecordBatch.from_pydict({"links": [[1] * n for n in (0, 4, 6, 0, 25, 3, 8, 1)]})
     parts = list(link_slices(rows))
     assert [part.column("links").value_lengths().to_pylist() for part in parts] == [[0, 4, 6, 0], [25], [3], [8, 1]]
+
+
+def test_room_for_split_texts_is_handed_back(monkeypatch):
+    handed_back = []
+
+    class Pool:
+        def release_unused(self):
+            handed_back.append(1)
+
+    tokens = token_alignment.aligner(jobs.byte_level_model(), jobs.piece_model())
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    for _ in range(3):
+        assert len(list(tokens.align(pa.array(["some text", "other  text"])))) == 2
+    assert len(handed_back) == 3
+    token_alignment.release_aligners()
+    assert len(handed_back) == 4
