@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 
 #: So many micro-batches are kept apart at least, so that small tables aren't rewritten all the time.
 FEWEST_CHANGES = 16
+#: Bytes of a table that is merged that often if every micro-batch reads it: that costs less than opening more and more folders.
+SMALL = 1 << 24
 
 
 class StateTable:
@@ -17,6 +19,7 @@ class StateTable:
     ``combine`` turns old rows and changes, together, into current rows. A micro-batch writes its own changes only, so its cost
     doesn't depend on the size of the table. Once the changes outweigh the merged rows, the next batch merges both first: a row is
     rewritten a few times in all, and reading takes little more than twice the current rows, however many batches there were.
+    A small table whose stored rows are read with every batch is merged sooner, so that few folders have to be opened.
 
     A batch that is tried again replaces its own changes, so it counts once. Folders whose write didn't end aren't read. Merged
     folders are deleted if the same object wrote them; those of earlier runs stay until their owner removes them.
@@ -68,24 +71,27 @@ class StateTable:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Take in the rows of a micro-batch. Stored files aren't even listed, so their number doesn't matter."""
+        self._take_in(changes, batch_id, 0)
+
+    def _take_in(self, changes: DataFrame, batch_id: int, small: int) -> None:
         if self.sizes is None:
             self.sizes = self._load(batch_id)
-        self._merge_changes()
+        self._merge_changes(small)
         name = f"changes/batch_id={batch_id}"
         self._write(changes, name)
         self.sizes[name] = self._size(name)
 
     def merge(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Take in the rows of a micro-batch. Returns the stored rows before it, not yet combined, and its own."""
-        self.add(changes, batch_id)
+        self._take_in(changes, batch_id, SMALL)
         *old, own = self.sizes
         return self._read(old), self._read([own])
 
-    def _merge_changes(self) -> None:
-        """Merge changes that outweigh the merged rows. Their batches are complete once the next one begins, and won't be tried again."""
+    def _merge_changes(self, small: int) -> None:
+        """Merge changes that outweigh the merged rows, or belong to a table of at most ``small`` bytes. Their batches are complete once the next one begins, and won't be tried again."""
         changes = [name for name in self.sizes if name.startswith("changes/")]
-        size = sum(self.sizes[name] for name in changes)
-        if len(changes) < FEWEST_CHANGES or 2 * size < sum(self.sizes.values()):
+        size, whole = sum(self.sizes[name] for name in changes), sum(self.sizes.values())
+        if len(changes) < FEWEST_CHANGES or (2 * size < whole and whole > small):
             return
         merged = changes[-1].replace("changes/", "merged/")
         self._write(self.combine(self._read(list(self.sizes))), merged)

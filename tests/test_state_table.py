@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyline.streaming import state
 from tallyline.streaming.state import StateTable
 
 SCHEMA = T.StructType([T.StructField("key", T.LongType()), T.StructField("value", T.LongType())])
@@ -71,3 +72,14 @@ def test_a_batch_that_is_tried_again_counts_once(spark, workdir):
         for batch in range(20 * tries, 20 * tries + 21):
             table.merge(_rows(spark, 2, 1).coalesce(1), batch)
     assert sorted(map(tuple, table.current().collect())) == [(0, 41), (1, 41)]
+
+
+def test_a_micro_batch_that_reads_the_table_opens_few_folders(spark, workdir, monkeypatch):
+    monkeypatch.setattr(state, "FEWEST_CHANGES", 2)
+    table, opened = StateTable(spark, workdir, SCHEMA, _latest), []
+    for batch in range(15):
+        rows = spark.range(10 * batch, 10 * batch + 10).select(F.col("id").alias("key"), F.col("id").alias("value"))
+        table.merge(rows.coalesce(1), batch)
+        opened.append(len(table.sizes))
+    assert max(opened) <= 3
+    assert sorted(map(tuple, table.current().collect())) == [(k, k) for k in range(150)]
